@@ -24,3 +24,11 @@ def current_versions(df: DataFrame, key: str, loaded_at: str = "loaded_at") -> D
     return latest.select(key, *[F.col(f"_v.{c}").alias(c) for c in [loaded_at] + others]).select(
         *df.columns
     )
+
+
+# DuckDB statements over the raw tables stating the current versions.
+SALES_ORDERS_CURRENT_SQL = """SELECT DISTINCT * FROM sales_orders
+QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY so_id)"""
+
+PURCHASE_ORDERS_CURRENT_SQL = """SELECT DISTINCT * FROM purchase_orders
+QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY po_id)"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocklens.functions.sqltext import cents as _c, ratio as _r, typed_cte as _cte
 from stocklens.functions.numeric import round_ratio, units
 
 
@@ -151,3 +152,51 @@ def supplier_concentration_by_category(products: DataFrame, categories: DataFram
         ),
         round_ratio(F.col("_sq") * F.lit(10000), n * n, 0, "decimal(10,0)").alias("hhi"),
     )
+
+
+# DuckDB statements over the raw tables stating what each job returns.
+
+INVENTORY_SNAPSHOT_SQL = f"""{_cte("products", "categories")}
+SELECT p.sku, c.category_name, p.starting_stock,
+  {_r("p.annual_units_sold", "52", 1, "DECIMAL(20,1)")} AS avg_weekly_demand,
+  {_r("p.starting_stock::BIGINT * 365", "p.annual_units_sold", 1, "DECIMAL(20,1)")} AS days_of_supply
+FROM p JOIN c ON p.category_id = c.category_id"""
+
+CATEGORY_REVENUE_SQL = f"""{_cte("products", "categories")}
+SELECT c.category_name, count(*) AS num_skus,
+  CAST(sum(p.revenue_generated) AS DECIMAL(22,2)) AS total_revenue,
+  {_r(f"sum({_c('p.revenue_generated')})", "count(p.revenue_generated)", 2, "DECIMAL(22,2)", 2)} AS avg_revenue_per_sku
+FROM p JOIN c ON p.category_id = c.category_id
+GROUP BY c.category_name"""
+
+CATEGORY_TURNOVER_SQL = f"""{_cte("products", "categories")}
+SELECT c.category_name,
+  {_r(f"sum({_c('p.manufacturing_costs')} * p.annual_units_sold) * count({_c('p.manufacturing_costs')} * p.starting_stock)",
+      f"sum({_c('p.manufacturing_costs')} * p.starting_stock)", 2, "DECIMAL(20,2)")} AS turnover_ratio
+FROM p JOIN c ON p.category_id = c.category_id
+GROUP BY c.category_name"""
+
+SHIPPING_EFFICIENCY_SQL = f"""{_cte("products")}
+SELECT shipping_carriers, transportation_modes, count(*) AS num_skus,
+  {_r(f"sum({_c('shipping_costs')})", "count(shipping_costs)", 2, "DECIMAL(14,2)", 2)} AS avg_shipping_cost,
+  {_r("sum(shipping_times)", "count(shipping_times)", 1, "DECIMAL(14,1)")} AS avg_shipping_time_days
+FROM p GROUP BY shipping_carriers, transportation_modes"""
+
+WAREHOUSE_INVENTORY_VALUE_SQL = f"""{_cte("products", "warehouses")}
+SELECT w.warehouse_id, w.warehouse_name, w.city, count(*) AS num_skus,
+  coalesce(sum(p.starting_stock), 0)::BIGINT AS stock_units,
+  CAST(coalesce(sum(p.starting_stock * p.manufacturing_costs), 0) AS DECIMAL(24,2)) AS stock_value
+FROM p JOIN w ON p.warehouse_id = w.warehouse_id
+GROUP BY w.warehouse_id, w.warehouse_name, w.city"""
+
+SUPPLIER_CONCENTRATION_BY_CATEGORY_SQL = f"""{_cte("products", "categories")},
+per AS (SELECT c.category_name, p.supplier_id, count(*) AS n
+        FROM p JOIN c ON p.category_id = c.category_id
+        WHERE p.supplier_id IS NOT NULL GROUP BY 1, 2),
+tot AS (SELECT category_name, sum(n) AS num_skus, count(*) AS num_suppliers, sum(n * n) AS sq FROM per GROUP BY 1),
+top AS (SELECT category_name, supplier_id, n,
+        row_number() OVER (PARTITION BY category_name ORDER BY n DESC, supplier_id) AS rk FROM per)
+SELECT tot.category_name, tot.num_skus::BIGINT AS num_skus, tot.num_suppliers, top.supplier_id AS top_supplier_id,
+  {_r("top.n * 100", "tot.num_skus", 1, "DECIMAL(10,1)")} AS top_supplier_share_pct,
+  {_r("tot.sq * 10000", "tot.num_skus * tot.num_skus", 0, "DECIMAL(10,0)")} AS hhi
+FROM tot JOIN top ON tot.category_name = top.category_name AND top.rk = 1"""

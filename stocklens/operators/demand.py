@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocklens.functions.numeric import round_ratio
+from stocklens.functions.sqltext import ratio as _r
 
 
 def weekly_demand(sales: DataFrame) -> DataFrame:
@@ -73,3 +74,26 @@ def demand_anomaly_weeks(sales: DataFrame, threshold: float = 5.0) -> DataFrame:
     return s.where(F.col("score") > threshold).select(
         "sku", "week_start_date", "demand", "median_demand", "score"
     )
+
+
+# DuckDB statements over the raw tables stating what each job returns.
+_WEEKLY = """wk AS (SELECT sku, week_start_date::DATE AS week_start_date,
+  coalesce(sum(qty_demanded), 0)::BIGINT AS demand
+  FROM sales_orders WHERE week_start_date IS NOT NULL GROUP BY 1, 2)"""
+
+DEMAND_VOLATILITY_SQL = f"""WITH {_WEEKLY}
+SELECT sku, count(*) AS weeks, avg(demand::DOUBLE) AS mean_demand, stddev_samp(demand::DOUBLE) AS stddev_demand,
+  CASE WHEN avg(demand) <> 0 THEN stddev_samp(demand::DOUBLE) / avg(demand::DOUBLE) END AS cv
+FROM wk GROUP BY sku"""
+
+WEEK_OVER_WEEK_DEMAND_CHANGE_SQL = f"""WITH {_WEEKLY}
+SELECT a.sku, a.week_start_date, a.demand, b.demand AS prior_demand, a.demand - b.demand AS change,
+  {_r("(a.demand - b.demand) * 100", "b.demand", 1, "DECIMAL(20,1)")} AS change_pct
+FROM wk a LEFT JOIN wk b ON a.sku = b.sku AND b.week_start_date = a.week_start_date - 7"""
+
+DEMAND_ANOMALY_WEEKS_SQL = f"""WITH {_WEEKLY},
+m AS (SELECT sku, median(demand::DOUBLE) AS med FROM wk GROUP BY sku),
+j AS (SELECT wk.*, m.med, abs(wk.demand - m.med) AS dev FROM wk JOIN m ON wk.sku = m.sku),
+mad AS (SELECT sku, median(dev) AS mad FROM j GROUP BY sku)
+SELECT j.sku, j.week_start_date, j.demand, j.med AS median_demand, j.dev / (1.4826 * mad.mad) AS score
+FROM j JOIN mad ON j.sku = mad.sku WHERE mad.mad > 0 AND j.dev / (1.4826 * mad.mad) > 5"""

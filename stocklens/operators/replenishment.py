@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stocklens.functions.sqltext import ratio as _r, stddev as _sd, typed_cte as _cte
 from stocklens.functions.numeric import round_ratio, sample_stddev
 from stocklens.functions.versions import current_versions
 from stocklens.operators.stockouts import sku_sales_summary
@@ -180,3 +181,26 @@ def stock_reconciliation(ledger: DataFrame, sales: DataFrame) -> DataFrame:
         "ledger_stock",
         (F.col("recorded_stock") - F.col("ledger_stock")).cast("bigint").alias("difference"),
     )
+
+
+# DuckDB statements over the raw tables stating what each job returns.
+REORDER_POINTS_SQL = f"""{_cte("sales_orders", "purchase_orders")},
+d AS (SELECT sku, count(qty_demanded) AS n, sum(qty_demanded) AS s, sum(qty_demanded::BIGINT * qty_demanded) AS ss
+      FROM so GROUP BY sku),
+l AS (SELECT sku, count(actual_lead_time_days) AS ln, sum(actual_lead_time_days) AS ls FROM po GROUP BY sku),
+j AS (SELECT d.*, l.ln, l.ls, coalesce({_sd("d.n", "d.s", "d.ss")}, 0) AS sd,
+        l.ls::DOUBLE / (l.ln * 7) AS weeks FROM d JOIN l ON d.sku = l.sku),
+k AS (SELECT *, 1.65 * sd * sqrt(greatest(coalesce(weeks, 1), 1)) AS safety FROM j)
+SELECT sku, {_r("s", "n", 1, "DECIMAL(20,1)")} AS avg_weekly_demand,
+  {_r("ls", "ln * 7", 2, "DECIMAL(20,2)")} AS avg_lead_time_weeks,
+  CAST(round(safety, 0) AS DECIMAL(20,0)) AS safety_stock,
+  CASE WHEN ln = 0 THEN NULL WHEN sd = 0 THEN {_r("s * ls", "n * ln * 7", 0, "DECIMAL(20,0)")}
+       ELSE CAST(round(s::DOUBLE / n * weeks + safety, 0) AS DECIMAL(20,0)) END AS reorder_point
+FROM k"""
+
+DEAD_STOCK_SKUS_SQL = f"""{_cte("products", "sales_orders")},
+d AS (SELECT sku, count(*) AS rows, sum(qty_demanded) AS dem FROM so GROUP BY sku)
+SELECT p.sku, p.starting_stock, CAST(p.starting_stock * p.manufacturing_costs AS DECIMAL(22,2)) AS stock_value,
+  coalesce(d.rows, 0) AS sales_rows
+FROM p LEFT JOIN d ON p.sku = d.sku
+WHERE p.starting_stock > 0 AND coalesce(d.dem, 0) = 0"""

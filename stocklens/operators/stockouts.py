@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocklens.functions.sqltext import ratio as _r, typed_cte as _cte
 from stocklens.functions.numeric import lost_units, round_ratio, units
 from stocklens.functions.ordering import SortKey, positions_within
 
@@ -257,3 +258,85 @@ def weekly_stockouts(sales: DataFrame) -> DataFrame:
         flagged_rate().alias("stockout_rate_pct"),
         "units_lost",
     )
+
+
+# DuckDB statements over the raw tables stating what each job returns.
+_SKU = """per_sku AS (
+  SELECT sku, count(*) AS rows, count(*) FILTER (WHERE stockout_flag = 1) AS flagged,
+    sum(stockout_flag) AS flag_sum, sum(qty_demanded::BIGINT - qty_fulfilled) AS units_lost
+  FROM so GROUP BY sku)"""
+
+STOCKOUT_FREQUENCY_SQL = f"""{_cte("sales_orders")}, {_SKU}
+SELECT sku, flagged AS stockout_weeks, {_r("flagged * 100", "rows", 1, "DECIMAL(10,1)")} AS stockout_rate_pct,
+  units_lost::BIGINT AS total_units_lost
+FROM per_sku WHERE units_lost > 0"""
+
+LOST_REVENUE_SQL = f"""{_cte("sales_orders", "products", "categories")}, {_SKU}
+SELECT s.sku, c.category_name, s.units_lost::BIGINT AS units_lost,
+  CAST(s.units_lost * p.price AS DECIMAL(24,2)) AS est_revenue_lost
+FROM per_sku s JOIN p ON s.sku = p.sku JOIN c ON p.category_id = c.category_id
+WHERE s.units_lost > 0
+ORDER BY est_revenue_lost DESC NULLS FIRST, s.sku LIMIT 15"""
+
+LOST_REVENUE_BY_CATEGORY_SQL = f"""{_cte("sales_orders", "products", "categories")}, {_SKU}
+SELECT c.category_name, count(*) FILTER (WHERE s.units_lost > 0) AS skus_with_loss,
+  sum(s.units_lost)::BIGINT AS units_lost,
+  CAST(coalesce(sum(CASE WHEN s.units_lost > 0 THEN s.units_lost * p.price END), 0) AS DECIMAL(24,2)) AS est_revenue_lost
+FROM per_sku s JOIN p ON s.sku = p.sku JOIN c ON p.category_id = c.category_id
+GROUP BY c.category_name"""
+
+LOST_REVENUE_BY_WAREHOUSE_SQL = f"""{_cte("sales_orders", "products", "warehouses")}, {_SKU}
+SELECT w.warehouse_id, w.warehouse_name, w.city, sum(s.units_lost)::BIGINT AS units_lost,
+  CAST(coalesce(sum(CASE WHEN s.units_lost > 0 THEN s.units_lost * p.price END), 0) AS DECIMAL(24,2)) AS est_revenue_lost
+FROM per_sku s JOIN p ON s.sku = p.sku JOIN w ON p.warehouse_id = w.warehouse_id
+GROUP BY w.warehouse_id, w.warehouse_name, w.city"""
+
+_STREAKS = f"""{_cte("sales_orders")},
+numbered AS (
+  SELECT sku, week_start_date, coalesce(stockout_flag = 1, false) AS f,
+    row_number() OVER (PARTITION BY sku ORDER BY week_start_date NULLS LAST, so_id, loaded_at) AS rn
+  FROM so),
+flagged AS (
+  SELECT *, rn - row_number() OVER (PARTITION BY sku ORDER BY rn) AS grp FROM numbered WHERE f),
+runs AS (
+  SELECT sku, grp, count(*) AS len, min(rn) AS start_rn, arg_min(week_start_date, rn) AS start_week
+  FROM flagged GROUP BY sku, grp)"""
+
+STOCKOUT_STREAKS_SQL = f"""{_STREAKS}
+SELECT sku, max(len)::BIGINT AS longest_stockout_streak_weeks FROM runs GROUP BY sku
+ORDER BY longest_stockout_streak_weeks DESC, sku NULLS LAST LIMIT 15"""
+
+STOCKOUT_STREAKS_ALL_SQL = f"""{_STREAKS}
+SELECT sku, count(*) AS streaks, max(len)::BIGINT AS longest_streak,
+  arg_min(start_week, (-len, start_rn)) AS longest_start
+FROM runs GROUP BY sku"""
+
+WAREHOUSE_STOCKOUTS_SQL = f"""{_cte("sales_orders", "products", "warehouses")}
+SELECT w.warehouse_name, w.city, count(DISTINCT so.sku) AS skus_assigned,
+  {_r("sum(so.stockout_flag) * 100", "count(*)", 1, "DECIMAL(10,1)")} AS stockout_rate_pct
+FROM so JOIN p ON so.sku = p.sku JOIN w ON p.warehouse_id = w.warehouse_id
+GROUP BY w.warehouse_name, w.city"""
+
+CITY_CATEGORY_RISK_SQL = f"""{_cte("sales_orders", "products", "warehouses", "categories")}
+SELECT w.city, c.category_name, count(DISTINCT so.sku) AS num_skus,
+  {_r("sum(so.stockout_flag) * 100", "count(*)", 1, "DECIMAL(10,1)")} AS stockout_rate_pct
+FROM so JOIN p ON so.sku = p.sku JOIN w ON p.warehouse_id = w.warehouse_id JOIN c ON p.category_id = c.category_id
+GROUP BY w.city, c.category_name
+ORDER BY stockout_rate_pct DESC NULLS FIRST, w.city NULLS LAST, c.category_name NULLS LAST LIMIT 10"""
+
+MONTHLY_STOCKOUTS_SQL = f"""{_cte("sales_orders")}
+SELECT date_trunc('month', week_start_date)::DATE AS month, count(*) AS sku_weeks,
+  {_r("sum(stockout_flag) * 100", "count(*)", 1, "DECIMAL(10,1)")} AS stockout_rate_pct,
+  sum(qty_demanded::BIGINT - qty_fulfilled)::BIGINT AS units_lost
+FROM so GROUP BY 1"""
+
+MONTHLY_STOCKOUT_CHANGE_SQL = f"""WITH m AS ({MONTHLY_STOCKOUTS_SQL})
+SELECT month, stockout_rate_pct,
+  CAST(stockout_rate_pct - lag(stockout_rate_pct) OVER (ORDER BY month NULLS LAST) AS DECIMAL(11,1)) AS change_vs_prior_month
+FROM m"""
+
+WEEKLY_STOCKOUTS_SQL = f"""{_cte("sales_orders")}
+SELECT week_start_date, count(*) AS sku_weeks, count(*) FILTER (WHERE stockout_flag = 1) AS stockout_rows,
+  {_r("count(*) FILTER (WHERE stockout_flag = 1) * 100", "count(*)", 1, "DECIMAL(10,1)")} AS stockout_rate_pct,
+  sum(qty_demanded::BIGINT - qty_fulfilled)::BIGINT AS units_lost
+FROM so GROUP BY week_start_date"""

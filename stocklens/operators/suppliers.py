@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stocklens.functions.sqltext import ratio as _r, stddev as _sd, typed_cte as _cte
 from stocklens.functions.numeric import round_double, round_ratio, sample_stddev
 from stocklens.functions.ordering import SortKey, previous_value
 from stocklens.functions.versions import current_versions
@@ -257,3 +258,65 @@ def weekly_inbound_by_warehouse(purchase_orders: DataFrame, products: DataFrame)
         "warehouse_id", "receipt_week", F.col("orders").cast("bigint"),
         F.coalesce(F.col("units"), F.lit(0)).cast("bigint").alias("units"),
     )
+
+
+# DuckDB statements over the raw tables stating what each job returns.
+SUPPLIER_RELIABILITY_SQL = f"""{_cte("purchase_orders", "suppliers")}
+SELECT su.supplier_name, count(*) AS total_pos,
+  {_r("sum(po.promised_lead_time_days)", "count(po.promised_lead_time_days)", 1, "DECIMAL(10,1)")} AS avg_promised_days,
+  {_r("sum(po.actual_lead_time_days)", "count(po.actual_lead_time_days)", 1, "DECIMAL(10,1)")} AS avg_actual_days,
+  CAST(round({_sd("count(po.actual_lead_time_days)", "sum(po.actual_lead_time_days)", "sum(po.actual_lead_time_days::BIGINT * po.actual_lead_time_days)")}, 1) AS DECIMAL(10,1)) AS lead_time_stddev,
+  {_r("count(*) FILTER (WHERE po.actual_lead_time_days > po.promised_lead_time_days) * 100", "count(*)", 1, "DECIMAL(10,1)")} AS late_delivery_rate_pct
+FROM po JOIN su ON po.supplier_id = su.supplier_id
+GROUP BY su.supplier_name"""
+
+SLOWEST_PRODUCTS_SQL = f"""{_cte("purchase_orders", "suppliers")},
+g AS (SELECT po.sku, su.supplier_name, sum(po.actual_lead_time_days) AS s, count(po.actual_lead_time_days) AS n,
+        avg(po.actual_lead_time_days) AS m
+      FROM po JOIN su ON po.supplier_id = su.supplier_id GROUP BY 1, 2)
+SELECT sku, supplier_name, {_r("s", "n", 1, "DECIMAL(10,1)")} AS avg_actual_lead_time,
+  CAST(rank() OVER (ORDER BY m DESC NULLS FIRST) AS INTEGER) AS slowness_rank
+FROM g ORDER BY m DESC NULLS FIRST, sku NULLS LAST, supplier_name NULLS LAST LIMIT 15"""
+
+SUPPLIER_LEAD_TIME_TREND_SQL = f"""{_cte("purchase_orders", "suppliers")},
+d AS (SELECT su.supplier_name, po.actual_lead_time_days AS a,
+        lag(po.actual_lead_time_days) OVER (PARTITION BY su.supplier_name
+          ORDER BY po.order_date NULLS LAST, po.po_id, po.loaded_at) AS prev
+      FROM po JOIN su ON po.supplier_id = su.supplier_id)
+SELECT supplier_name, {_r("sum(a - prev)", "count(a - prev)", 2, "DECIMAL(12,2)")} AS avg_change_vs_prior_po
+FROM d WHERE prev IS NOT NULL GROUP BY supplier_name"""
+
+SUPPLIER_MONTHLY_LATE_RATE_SQL = f"""{_cte("purchase_orders")}
+SELECT supplier_id, date_trunc('month', order_date)::DATE AS month, count(*) AS total_pos,
+  count(*) FILTER (WHERE actual_lead_time_days > promised_lead_time_days) AS late_pos,
+  {_r("count(*) FILTER (WHERE actual_lead_time_days > promised_lead_time_days) * 100", "count(*)", 1, "DECIMAL(10,1)")} AS late_rate_pct
+FROM po GROUP BY 1, 2"""
+
+LEAD_TIME_PERCENTILES_SQL = f"""{_cte("purchase_orders")}
+SELECT supplier_id, count(*) AS orders,
+  CAST(quantile_disc(actual_lead_time_days, 0.5) AS INTEGER) AS p50_days,
+  CAST(quantile_disc(actual_lead_time_days, 0.9) AS INTEGER) AS p90_days,
+  CAST(quantile_disc(actual_lead_time_days, 0.99) AS INTEGER) AS p99_days
+FROM po WHERE actual_lead_time_days IS NOT NULL GROUP BY supplier_id"""
+
+_CURRENT_PO = """cur AS (SELECT * FROM po QUALIFY row_number() OVER (PARTITION BY po_id ORDER BY loaded_at DESC) = 1)"""
+
+SINGLE_SOURCE_SKUS_SQL = f"""{_cte("purchase_orders")}, {_CURRENT_PO}
+SELECT sku, min(supplier_id) AS supplier_id, count(*) AS orders FROM cur
+WHERE sku IS NOT NULL AND supplier_id IS NOT NULL
+GROUP BY sku HAVING count(DISTINCT supplier_id) = 1"""
+
+OPEN_PURCHASE_ORDERS_SQL = f"""{_cte("purchase_orders")}, {_CURRENT_PO}
+SELECT po_id, sku, supplier_id, order_date, CAST(DATE '2024-12-31' - order_date AS INTEGER) AS days_outstanding,
+  CAST(DATE '2024-12-31' - order_date - promised_lead_time_days AS INTEGER) AS days_past_promise
+FROM cur WHERE order_date <= DATE '2024-12-31' AND (received_date IS NULL OR received_date > DATE '2024-12-31')"""
+
+WEEKLY_INBOUND_BY_WAREHOUSE_SQL = f"""{_cte("purchase_orders", "products")}, {_CURRENT_PO}
+SELECT p.warehouse_id, date_trunc('week', cur.received_date)::DATE AS receipt_week, count(*) AS orders,
+  coalesce(sum(cur.qty_ordered), 0)::BIGINT AS units
+FROM cur JOIN p ON cur.sku = p.sku
+WHERE cur.received_date IS NOT NULL AND p.warehouse_id IS NOT NULL GROUP BY 1, 2"""
+
+SUPPLIER_RELIABILITY_CURRENT_SQL = SUPPLIER_RELIABILITY_SQL.replace(
+    "FROM po JOIN su", "FROM (SELECT * FROM po QUALIFY row_number() OVER (PARTITION BY po_id ORDER BY loaded_at DESC) = 1) po JOIN su"
+)

@@ -221,3 +221,45 @@ def quarantine_counts(quarantined: dict[str, DataFrame]) -> DataFrame:
         for t, q in quarantined.items()
     ]
     return _union(frames)
+
+
+# DuckDB statements over the raw tables stating what each check returns.
+TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS count FROM {t}" for t in TABLE_NAMES
+)
+
+ORPHAN_PO_SKUS_SQL = """SELECT po.po_id FROM purchase_orders po
+WHERE po.sku IS NULL OR NOT EXISTS (SELECT 1 FROM products p WHERE p.sku = po.sku)"""
+
+ORPHAN_PRODUCT_CATEGORIES_SQL = """SELECT p.sku FROM products p
+WHERE p.category_id IS NULL OR NOT EXISTS (SELECT 1 FROM categories c WHERE c.category_id = p.category_id)"""
+
+ORPHAN_PRODUCT_SUPPLIERS_SQL = """SELECT p.sku FROM products p
+WHERE p.supplier_id IS NULL OR NOT EXISTS (SELECT 1 FROM suppliers s WHERE s.supplier_id = p.supplier_id)"""
+
+ORPHAN_PRODUCT_WAREHOUSES_SQL = """SELECT p.sku FROM products p
+WHERE p.warehouse_id IS NULL OR NOT EXISTS (SELECT 1 FROM warehouses w WHERE w.warehouse_id = p.warehouse_id)"""
+
+ORPHAN_SALES_SKUS_SQL = """SELECT s.so_id, s.sku FROM sales_orders s
+WHERE s.sku IS NULL OR NOT EXISTS (SELECT 1 FROM products p WHERE p.sku = s.sku)"""
+
+IMPOSSIBLE_RECEIPT_DATES_SQL = "SELECT * FROM purchase_orders WHERE received_date < order_date"
+
+NEGATIVE_STOCK_SQL = "SELECT * FROM sales_orders WHERE ending_stock < 0"
+
+DUPLICATE_FACT_ROWS_SQL = """SELECT 'purchase_orders' AS table_name, po_id AS record_id, loaded_at, count(*) AS copies
+FROM purchase_orders
+GROUP BY po_id, sku, supplier_id, order_date, promised_lead_time_days, actual_lead_time_days,
+  received_date, qty_ordered, loaded_at
+HAVING count(*) > 1
+UNION ALL
+SELECT 'sales_orders', so_id, loaded_at, count(*) FROM sales_orders
+GROUP BY so_id, sku, week_start_date, qty_demanded, qty_fulfilled, stockout_flag, ending_stock, loaded_at
+HAVING count(*) > 1"""
+
+RESTATED_RECORDS_SQL = """SELECT 'purchase_orders' AS table_name, po_id AS record_id, count(DISTINCT loaded_at) AS versions,
+  min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+FROM purchase_orders GROUP BY po_id HAVING count(DISTINCT loaded_at) >= 2
+UNION ALL
+SELECT 'sales_orders', so_id, count(DISTINCT loaded_at), min(loaded_at), max(loaded_at)
+FROM sales_orders GROUP BY so_id HAVING count(DISTINCT loaded_at) >= 2"""
