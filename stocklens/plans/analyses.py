@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from stocklens.operators import (
     catalog,
     demand,
+    feeds,
+    labels,
     quality,
     replenishment,
     risk,
@@ -298,3 +300,33 @@ def purchase_orders_current(spark: SparkSession, root: str) -> DataFrame:
     from stocklens.functions.versions import current_versions
 
     return current_versions(_t(spark, root).purchase_orders, "po_id")
+
+
+# Labels and feeds
+def supplier_name_groups(spark: SparkSession, root: str) -> DataFrame:
+    return labels.supplier_name_groups(_t(spark, root).suppliers)
+
+
+def standardize_product_labels(spark: SparkSession, root: str) -> DataFrame:
+    return labels.standardize_product_labels(_t(spark, root).products)
+
+
+def feed_latency_report(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.feed_latency_report(_t(spark, root).sales_orders)
+
+
+def approx_distinct_skus_per_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return feeds.approx_distinct_skus_per_warehouse(t.sales_orders, t.products)
+
+
+def approx_top_lost_skus(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.approx_top_lost_skus(_t(spark, root).sales_orders)
+
+
+def sampled_stockout_rate(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.sampled_stockout_rate(_t(spark, root).sales_orders)
+
+
+def approx_abc_classification(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.approx_abc_classification(_t(spark, root).products)
