@@ -200,3 +200,39 @@ SELECT tot.category_name, tot.num_skus::BIGINT AS num_skus, tot.num_suppliers, t
   {_r("top.n * 100", "tot.num_skus", 1, "DECIMAL(10,1)")} AS top_supplier_share_pct,
   {_r("tot.sq * 10000", "tot.num_skus * tot.num_skus", 0, "DECIMAL(10,0)")} AS hhi
 FROM tot JOIN top ON tot.category_name = top.category_name AND top.rk = 1"""
+
+
+def normalize_catalog(flat: DataFrame) -> dict[str, DataFrame]:
+    """Split a flat product list that carries category, supplier and city
+    names into three dimensions with new surrogate ids, plus products.
+
+    Ids run from 1 in ascending order of the distinct non-null names, which
+    the distributed global order assigns. A supplier takes the least
+    non-null head-office location among its rows; a warehouse is named
+    after its city. Products point at the new ids (null when the name is).
+    """
+    from stocklens.functions.ordering import SortKey, global_positions
+
+    def numbered(names: DataFrame, name: str, id_col: str) -> DataFrame:
+        pos = global_positions(names, [SortKey(name)])
+        return pos.withColumn(id_col, F.col("_pos").cast("int")).drop("_pos", "_rows")
+
+    cats = numbered(
+        flat.where(F.col("category_name").isNotNull()).select("category_name").distinct(),
+        "category_name", "category_id",
+    ).select("category_id", "category_name")
+    sups = numbered(
+        flat.where(F.col("supplier_name").isNotNull()).groupBy("supplier_name")
+        .agg(F.min("hq_location").alias("hq_location")),
+        "supplier_name", "supplier_id",
+    ).select("supplier_id", "supplier_name", "hq_location")
+    whs = numbered(
+        flat.where(F.col("city").isNotNull()).select("city").distinct(), "city", "warehouse_id"
+    ).select("warehouse_id", F.concat(F.col("city"), F.lit(" Fulfillment Center")).alias("warehouse_name"), "city")
+    products = (
+        flat.join(cats, "category_name", "left")
+        .join(sups.select("supplier_id", "supplier_name"), "supplier_name", "left")
+        .join(whs.select("warehouse_id", "city"), "city", "left")
+        .drop("category_name", "supplier_name", "hq_location", "city")
+    )
+    return {"categories": cats, "suppliers": sups, "warehouses": whs, "products": products}
