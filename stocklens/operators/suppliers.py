@@ -320,3 +320,52 @@ WHERE cur.received_date IS NOT NULL AND p.warehouse_id IS NOT NULL GROUP BY 1, 2
 SUPPLIER_RELIABILITY_CURRENT_SQL = SUPPLIER_RELIABILITY_SQL.replace(
     "FROM po JOIN su", "FROM (SELECT * FROM po QUALIFY row_number() OVER (PARTITION BY po_id ORDER BY loaded_at DESC) = 1) po JOIN su"
 )
+
+
+# Lags beyond this many orders weigh less than 0.7**120 (below 1e-18) and
+# vanish in double precision; rows are cut into blocks of BLOCK orders.
+EWMA_LAGS = 120
+EWMA_BLOCK = 1024
+
+
+def supplier_lead_time_ewma(purchase_orders: DataFrame, alpha: float = 0.3) -> DataFrame:
+    """Exponentially smoothed actual lead time per supplier id after each
+    order, in order-date then order-number order, on current versions:
+    s1 = a1 and sk = alpha * ak + (1 - alpha) * s(k-1).
+
+    Unrolled, sk = alpha * sum of (1-alpha)**(k-i) * ai over earlier orders
+    plus (1-alpha)**k * a1. Weights beyond ``EWMA_LAGS`` orders are below
+    double precision, so each order needs only its last ``EWMA_LAGS`` - 1
+    predecessors. Orders are numbered per supplier without gathering a
+    supplier in one task, cut into blocks, and each block also receives
+    the tail of the block before it, so a window bounded in rows and
+    partitioned by (supplier, block) computes every value.
+    """
+    decay = 1.0 - alpha
+    cur = current_versions(purchase_orders, "po_id").where(
+        F.col("supplier_id").isNotNull() & F.col("actual_lead_time_days").isNotNull()
+    ).select("supplier_id", "po_id", "order_date", "actual_lead_time_days")
+    from stocklens.functions.ordering import positions_within
+
+    pos = positions_within(cur, ["supplier_id"], SortKey("order_date"), [SortKey("po_id")])
+    halo = EWMA_LAGS - 1
+    block = F.call_function("div", F.col("_pos") - 1, F.lit(EWMA_BLOCK))
+    own = pos.withColumn("_block", block).withColumn("_halo", F.lit(False))
+    tail = own.where((F.col("_pos") - 1) % EWMA_BLOCK >= EWMA_BLOCK - halo).withColumn(
+        "_block", F.col("_block") + 1
+    ).withColumn("_halo", F.lit(True))
+    rows = own.unionByName(tail)
+    rel = (F.col("_pos") - F.col("_block") * EWMA_BLOCK).cast("double")
+    w = (
+        Window.partitionBy("supplier_id", "_block").orderBy("_pos")
+        .rowsBetween(-halo, Window.currentRow)
+    )
+    weighted = F.sum(F.col("actual_lead_time_days") * F.pow(F.lit(decay), -rel)).over(w)
+    first = pos.where(F.col("_pos") == 1).select("supplier_id", F.col("actual_lead_time_days").alias("_first"))
+    out = rows.withColumn("_acc", weighted * F.pow(F.lit(decay), rel) * F.lit(alpha)).where(~F.col("_halo"))
+    out = out.join(first, "supplier_id").withColumn(
+        "smoothed_days",
+        F.col("_acc") + F.when(F.col("_pos") <= EWMA_LAGS, F.pow(F.lit(decay), F.col("_pos")) * F.col("_first"))
+        .otherwise(F.lit(0.0)),
+    )
+    return out.select("supplier_id", "po_id", "order_date", "actual_lead_time_days", "smoothed_days")

@@ -330,3 +330,7 @@ def sampled_stockout_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_abc_classification(spark: SparkSession, root: str) -> DataFrame:
     return feeds.approx_abc_classification(_t(spark, root).products)
+
+
+def supplier_lead_time_ewma(spark: SparkSession, root: str) -> DataFrame:
+    return suppliers.supplier_lead_time_ewma(_t(spark, root).purchase_orders)
