@@ -154,7 +154,7 @@ def ntile_of(pos: Column, rows: Column, n: int) -> Column:
     return F.when(pos <= big, first).otherwise(rest).cast("int")
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Equi-join on ``keys`` where null matches null, keeping one copy."""
     renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
                            *[c for c in right.columns if c not in keys])
@@ -199,7 +199,7 @@ def positions_within(
         F.coalesce(F.sum("_c_rows").over(earlier), F.lit(0)).alias("_o_rows"),
         *[F.coalesce(F.sum(f"_c_{n}").over(earlier), F.lit(0)).alias(f"_o_{n}") for n in running],
     )
-    joined = _null_safe_join(tagged, offsets, keys)
+    joined = null_safe_join(tagged, offsets, keys)
     w = Window.partitionBy(*keys).orderBy(*[k.column() for k in order])
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = joined.withColumn("_pos", F.row_number().over(w) + F.col("_o_rows"))
@@ -231,7 +231,7 @@ def previous_value(
     per_chunk = df.groupBy(*keys).agg(F.max_by(F.col(value), order_struct).alias("_last"))
     w_chunk = Window.partitionBy(*part).orderBy(chunk.column())
     carried = per_chunk.select(*keys, F.lag("_last").over(w_chunk).alias("_carried"))
-    joined = _null_safe_join(df, carried, keys)
+    joined = null_safe_join(df, carried, keys)
     w = Window.partitionBy(*keys).orderBy(*[k.column() for k in order])
     return joined.withColumn(
         out,

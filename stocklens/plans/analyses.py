@@ -12,6 +12,7 @@ from stocklens.operators import (
     catalog,
     demand,
     feeds,
+    forecasting,
     labels,
     quality,
     replenishment,
@@ -334,3 +335,30 @@ def approx_abc_classification(spark: SparkSession, root: str) -> DataFrame:
 
 def supplier_lead_time_ewma(spark: SparkSession, root: str) -> DataFrame:
     return suppliers.supplier_lead_time_ewma(_t(spark, root).purchase_orders)
+
+
+# Forecasts and models
+def lead_time_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecasting.lead_time_forecast(_t(spark, root).purchase_orders)
+
+
+def late_delivery_classifier(spark: SparkSession, root: str) -> DataFrame:
+    return forecasting.late_delivery_classifier(_t(spark, root).purchase_orders)
+
+
+def weekly_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return forecasting.weekly_demand_forecast(t.sales_orders, t.products)
+
+
+def stockout_risk_classifier(spark: SparkSession, root: str) -> DataFrame:
+    return forecasting.stockout_risk_classifier(_t(spark, root).sales_orders)
+
+
+def sku_demand_segments(spark: SparkSession, root: str) -> DataFrame:
+    return forecasting.sku_demand_segments(_t(spark, root).sales_orders)
+
+
+def reorder_policy_tuning(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return forecasting.reorder_policy_tuning(t.sales_orders, t.purchase_orders)
