@@ -18,6 +18,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stocklens.functions.lineage import checkpointed
 from stocklens.functions.numeric import sample_stddev
 from stocklens.functions.ordering import null_safe_join
 from stocklens.functions.versions import current_versions
@@ -223,7 +224,7 @@ def sku_demand_segments(sales: DataFrame, k: int = 6, seed: int = 5, max_rounds:
     the normalised 52-week profiles, refined with Lloyd rounds until no SKU
     changes segment, so every SKU sits with its nearest mean and every mean
     is the mean of its members."""
-    profiles = demand_profiles(sales)
+    profiles = checkpointed(demand_profiles(sales))
     vec = profiles.withColumn("features", array_to_vector("profile"))
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features").fit(vec)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
