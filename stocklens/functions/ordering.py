@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 # Sampled keys per bucket boundary; more gives better balance.
 _SAMPLES_PER_BUCKET = 20
-# Upper bound on the number of buckets, which bounds the broadcast offsets.
-MAX_BUCKETS = 4096
+# Upper bound on the number of buckets; it bounds the broadcast offsets and
+# the size of the bucket expression (one comparison per boundary).
+MAX_BUCKETS = 512
 
 
 @dataclass(frozen=True)

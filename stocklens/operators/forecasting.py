@@ -172,7 +172,10 @@ def stockout_risk_classifier(sales: DataFrame, split: dt.date = TEST_WEEKS_START
     vec = VectorAssembler(inputCols=STOCKOUT_FEATURES, outputCol="features")
     train = vec.transform(feats.where(F.col("week_start_date") < F.lit(split))).withColumn(
         "label", F.col("stockout_flag").cast("double"))
+    # The optimizer passes over the training rows once per iteration.
+    train = train.select("features", "label").persist()
     model = LogisticRegression(maxIter=100, regParam=1e-4).fit(train)
+    train.unpersist()
     test = vec.transform(feats.where(F.col("week_start_date") >= F.lit(split)))
     return model.transform(test).select("so_id", vector_to_array("probability")[1].alias("stockout_probability"))
 

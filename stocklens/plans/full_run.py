@@ -7,6 +7,7 @@ returns the row count of every result.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,16 +62,22 @@ def _count(spark: SparkSession, out: str, name: str) -> DataFrame:
     )
 
 
-def run_all(spark: SparkSession, root: str, out: str) -> DataFrame:
+def run_all(spark: SparkSession, root: str, out: str, parallelism: int = 4) -> DataFrame:
     """Type the raw tables under ``root`` into ``out/tables``, then run the
     checks and analyses on them, writing each to ``out/results/<name>``."""
     raw = {t: read_raw(spark, root, t) for t in TABLE_NAMES}
     typed_root = f"{out}/tables"
     typed_load(raw, typed_root).write.mode("overwrite").parquet(f"{out}/results/load_typed_tables")
-    counts = [_count(spark, out, "load_typed_tables")]
-    for name in CHECKS + ANALYSES:
+
+    def run(name: str) -> None:
         getattr(analyses, name)(spark, typed_root).write.mode("overwrite").parquet(f"{out}/results/{name}")
-        counts.append(_count(spark, out, name))
+
+    # Results are independent of each other, so Spark runs several jobs at
+    # once; all checks finish before the first analysis starts.
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        list(pool.map(run, CHECKS))
+        list(pool.map(run, ANALYSES))
+    counts = [_count(spark, out, name) for name in ["load_typed_tables"] + CHECKS + ANALYSES]
     return reduce(lambda a, b: a.unionByName(b), counts)
 
 
