@@ -3,7 +3,7 @@
 Jobs write under the shared folder the cluster names in
 ``spark.checkpoint.dir``, so every executor can reach what they write and a
 lost executor does not lose it. Each run takes a new sub-folder unless the
-job's contract is to replace a fixed location.
+job is meant to replace a fixed location.
 """
 
 from __future__ import annotations
