@@ -44,11 +44,12 @@ def week_over_week_demand_change(sales: DataFrame) -> DataFrame:
     change in units and percent."""
     w = weekly_demand(sales)
     prior = w.select(
-        "sku",
-        F.date_add("week_start_date", 7).alias("week_start_date"),
+        F.col("sku").alias("_p_sku"),
+        F.date_add("week_start_date", 7).alias("_p_week"),
         F.col("demand").alias("prior_demand"),
     )
-    j = w.join(prior, ["sku", "week_start_date"], "left")
+    cond = F.col("sku").eqNullSafe(F.col("_p_sku")) & (F.col("week_start_date") == F.col("_p_week"))
+    j = w.join(prior, cond, "left").drop("_p_sku", "_p_week")
     change = F.col("demand") - F.col("prior_demand")
     return j.select(
         "sku", "week_start_date", "demand", "prior_demand",
@@ -89,7 +90,7 @@ FROM wk GROUP BY sku"""
 WEEK_OVER_WEEK_DEMAND_CHANGE_SQL = f"""WITH {_WEEKLY}
 SELECT a.sku, a.week_start_date, a.demand, b.demand AS prior_demand, a.demand - b.demand AS change,
   {_r("(a.demand - b.demand) * 100", "b.demand", 1, "DECIMAL(20,1)")} AS change_pct
-FROM wk a LEFT JOIN wk b ON a.sku = b.sku AND b.week_start_date = a.week_start_date - 7"""
+FROM wk a LEFT JOIN wk b ON a.sku IS NOT DISTINCT FROM b.sku AND b.week_start_date = a.week_start_date - 7"""
 
 DEMAND_ANOMALY_WEEKS_SQL = f"""WITH {_WEEKLY},
 m AS (SELECT sku, median(demand::DOUBLE) AS med FROM wk GROUP BY sku),
