@@ -8,7 +8,7 @@ greatest ``loaded_at``; rows equal in key and ``loaded_at`` are copies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -26,6 +26,43 @@ def current_versions(df: DataFrame, key: str, loaded_at: str = "loaded_at") -> D
     )
 
 
+
+# Batches with at most this many distinct keys are matched against the
+# snapshot through a broadcast of their keys (measured, not estimated), so
+# the snapshot is filtered and rewritten without being shuffled. Larger
+# batches use a shuffled join.
+BROADCAST_KEYS = 1_000_000
+
+
+def _same_key(left: DataFrame, right: DataFrame, key: str) -> Column:
+    return left[key].eqNullSafe(right[key])
+
+
+def merge_batch(snapshot: DataFrame | None, batch: DataFrame, key: str,
+                loaded_at: str = "loaded_at", broadcast_keys: int = BROADCAST_KEYS
+                ) -> tuple[DataFrame, DataFrame | None, DataFrame]:
+    """Merge the rows of ``batch`` into ``snapshot`` (one row per ``key``).
+
+    Returns ``(merged, before, after)``: the new snapshot, the snapshot rows
+    of the keys the batch carries (None without a snapshot), and those keys'
+    rows in the new snapshot. An older or equal incoming version changes
+    nothing, so merging a batch twice gives the same snapshot. Only the
+    batch's keys are regrouped; the other snapshot rows pass through a
+    filter, and figures kept per group can be updated from ``before`` and
+    ``after`` alone.
+    """
+    newest = current_versions(batch, key, loaded_at)
+    if snapshot is None:
+        return newest, None, newest
+    keys = newest.select(key)
+    if keys.count() <= broadcast_keys:
+        keys = F.broadcast(keys)
+    before = snapshot.join(keys, _same_key(snapshot, keys, key), "left_semi")
+    after = current_versions(before.unionByName(newest), key, loaded_at)
+    kept = snapshot.join(keys, _same_key(snapshot, keys, key), "left_anti")
+    return kept.unionByName(after), before, after
+
+
 # DuckDB statements over the raw tables stating the current versions.
 SALES_ORDERS_CURRENT_SQL = """SELECT DISTINCT * FROM sales_orders
 QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY so_id)"""

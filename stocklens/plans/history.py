@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocklens.functions.versions import current_versions
+from stocklens.functions.versions import merge_batch
 from stocklens.operators import replenishment
 from stocklens.plans.storage import run_dir, write_table
 from stocklens.sources.tables import Tables
@@ -16,10 +16,13 @@ def merge_newest(spark: SparkSession, store: str, version: int, batch: DataFrame
 
     Each version is a complete snapshot: per ``key`` the row with the
     greatest ``loaded_at``. An older or equal incoming version changes
-    nothing, so applying a batch twice gives the same snapshot.
+    nothing, so applying a batch twice gives the same snapshot. Only the
+    batch's keys are regrouped; the rest of the snapshot is filtered
+    through.
     """
-    base = batch if version == 0 else spark.read.parquet(f"{store}/version={version}").unionByName(batch)
-    write_table(current_versions(base, key), f"{store}/version={version + 1}")
+    snapshot = None if version == 0 else read_version(spark, store, version)
+    merged, _, _ = merge_batch(snapshot, batch, key)
+    write_table(merged, f"{store}/version={version + 1}")
     return version + 1
 
 

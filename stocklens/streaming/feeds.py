@@ -14,12 +14,15 @@ is the latest.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from typing import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklens.functions.numeric import lost_units, round_ratio
-from stocklens.functions.versions import current_versions
+from stocklens.functions.versions import merge_batch
 from stocklens.sources.tables import apply_declared_types, ddl
 
 
@@ -86,20 +89,29 @@ def _run(stream: DataFrame, checkpoint: str, handler, mode: str = "update") -> N
 
 
 def merge_current(stream: DataFrame, key: str, target: str, checkpoint: str,
-                  figures=None) -> None:
+                  figures: "Figures | None" = None) -> None:
     """Keep the newest version per ``key`` from ``stream`` in a snapshot
-    table; an older or repeated version changes nothing. With ``figures``
-    (a function of the snapshot), also write those figures per batch under
-    ``<target>_figures``."""
+    table; an older or repeated version changes nothing. With ``figures``,
+    also keep those figures per batch under ``<target>_figures``.
+
+    A batch regroups only the keys it carries. The figures are kept as
+    additive parts per group (under ``<target>_parts``): a batch adds the
+    parts of its records' new versions and subtracts those of the versions
+    they replace, so the snapshot is never aggregated as a whole.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         prev = _finished_before(spark, target, batch_id)
-        base = batch if prev is None else spark.read.parquet(f"{target}/batch={prev}").unionByName(batch)
-        out = f"{target}/batch={batch_id}"
-        current_versions(base, key).write.mode("overwrite").parquet(out)
+        snapshot = None if prev is None else spark.read.parquet(f"{target}/batch={prev}")
+        merged, before, after = merge_batch(snapshot, batch, key)
+        merged.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
         if figures is not None:
-            figures(spark.read.parquet(out)).write.mode("overwrite").parquet(f"{target}_figures/batch={batch_id}")
+            parts_before = None if prev is None else spark.read.parquet(f"{target}_parts/batch={prev}")
+            parts = figures.update(parts_before, before, after)
+            parts.write.mode("overwrite").parquet(f"{target}_parts/batch={batch_id}")
+            written = spark.read.parquet(f"{target}_parts/batch={batch_id}")
+            figures.finish(written).write.mode("overwrite").parquet(f"{target}_figures/batch={batch_id}")
         _finish(spark, target, batch_id)
 
     _run(stream, checkpoint, handle)
@@ -184,24 +196,78 @@ def weekly_stockout_counts(stream: DataFrame, target: str, checkpoint: str,
     _run(agg, checkpoint, handle, mode="complete")
 
 
-def supplier_figures(current: DataFrame) -> DataFrame:
-    """Orders, mean actual lead time and late orders per supplier id."""
-    act = F.col("actual_lead_time_days").cast("bigint")
-    g = current.groupBy("supplier_id").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.sum(act).alias("_s"),
-        F.count(act).alias("_n"),
-        F.count_if(F.col("actual_lead_time_days") > F.col("promised_lead_time_days")).alias("late_orders"),
-    )
-    return g.select("supplier_id", "orders",
-                    round_ratio(F.col("_s"), F.col("_n"), 2, "decimal(12,2)").alias("avg_actual_days"),
-                    "late_orders")
-
-
-def sku_lost_figures(current: DataFrame) -> DataFrame:
-    """Current records, units lost and stockout records per SKU."""
-    return current.groupBy("sku").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.sum(lost_units()).alias("units_lost"),
-        F.count_if(F.col("stockout_flag") == 1).alias("stockout_records"),
-    )
+@dataclass(frozen=True)
+class Figures:
+    """Figures per ``group`` built from additive ``parts`` (a column per
+    record, summed per group); ``finish`` turns summed parts into figures.
+    ``records`` names the part counting records: a group left with none is
+    dropped."""
+
+    group: tuple[str, ...]
+    parts: tuple[tuple[str, Callable[[], Column]], ...]
+    records: str
+    finish_parts: Callable[[DataFrame], DataFrame]
+
+    def _signed(self, rows: DataFrame, sign: int) -> DataFrame:
+        return rows.select(*self.group, *[(make() * F.lit(sign)).alias(name) for name, make in self.parts])
+
+    def update(self, parts: DataFrame | None, before: DataFrame | None, after: DataFrame) -> DataFrame:
+        """Summed parts after replacing the records ``before`` by ``after``."""
+        delta = self._signed(after, 1)
+        if before is not None:
+            delta = delta.unionByName(self._signed(before, -1))
+        if parts is not None:
+            delta = parts.unionByName(delta)
+        summed = delta.groupBy(*self.group).agg(*[F.sum(name).alias(name) for name, _ in self.parts])
+        return summed.where(F.col(self.records) != 0)
+
+    def finish(self, parts: DataFrame) -> DataFrame:
+        return self.finish_parts(parts)
+
+    def of(self, current: DataFrame) -> DataFrame:
+        """The figures of a whole snapshot at once."""
+        return self.finish(self.update(None, None, current))
+
+
+def _ones(cond: Column | None = None) -> Column:
+    return F.lit(1).cast("bigint") if cond is None else F.when(cond, 1).otherwise(0).cast("bigint")
+
+
+def _lead_time() -> Column:
+    return F.col("actual_lead_time_days").cast("bigint")
+
+
+# Orders, mean actual lead time and late orders per supplier id.
+supplier_figures = Figures(
+    group=("supplier_id",),
+    parts=(
+        ("orders", _ones),
+        ("_s", _lead_time),
+        ("_n", lambda: _ones(F.col("actual_lead_time_days").isNotNull())),
+        ("late_orders", lambda: _ones(F.col("actual_lead_time_days") > F.col("promised_lead_time_days"))),
+    ),
+    records="orders",
+    finish_parts=lambda g: g.select(
+        "supplier_id", "orders",
+        round_ratio(F.col("_s"), F.col("_n"), 2, "decimal(12,2)").alias("avg_actual_days"),
+        "late_orders"),
+)
+
+
+# Current records, units lost and stockout records per SKU.
+sku_lost_figures = Figures(
+    group=("sku",),
+    parts=(
+        ("records", _ones),
+        ("units_lost", lambda: lost_units().cast("bigint")),
+        ("_lost_n", lambda: _ones(lost_units().isNotNull())),
+        ("stockout_records", lambda: _ones(F.col("stockout_flag") == 1)),
+    ),
+    records="records",
+    # Units lost stay null for a SKU none of whose current records has both
+    # quantities.
+    finish_parts=lambda g: g.select(
+        "sku", "records",
+        F.when(F.col("_lost_n") > 0, F.col("units_lost")).alias("units_lost"),
+        "stockout_records"),
+)
