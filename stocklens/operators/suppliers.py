@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stocklens.functions.sqltext import ratio as _r, stddev as _sd, typed_cte as _cte
 from stocklens.functions.numeric import round_double, round_ratio, sample_stddev
-from stocklens.functions.ordering import SortKey, previous_value
+from stocklens.functions.ordering import SortKey, positions_within, previous_value
 from stocklens.functions.versions import current_versions
 
 RATE = "decimal(10,1)"
@@ -260,6 +260,79 @@ def weekly_inbound_by_warehouse(purchase_orders: DataFrame, products: DataFrame)
     )
 
 
+
+def supplier_promise_drift(purchase_orders: DataFrame) -> DataFrame:
+    """Per supplier id and calendar quarter of order date: orders with both
+    lead times, the mean gap (actual - promised, days, 2 places), the same
+    figure for the quarter before (null if it had no such orders) and the
+    drift between the two. Current order versions only."""
+    cur = current_versions(purchase_orders, "po_id").where(
+        F.col("supplier_id").isNotNull() & F.col("order_date").isNotNull()
+        & F.col("actual_lead_time_days").isNotNull() & F.col("promised_lead_time_days").isNotNull()
+    )
+    gap = F.col("actual_lead_time_days").cast("bigint") - F.col("promised_lead_time_days").cast("bigint")
+    g = cur.groupBy("supplier_id", F.trunc("order_date", "quarter").alias("quarter")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(gap).alias("_s")
+    ).select("supplier_id", "quarter", "orders",
+             round_ratio(F.col("_s"), F.col("orders"), 2, "decimal(12,2)").alias("avg_gap_days"))
+    # The quarter before joins as the next quarter's predecessor; one row per
+    # supplier and quarter on each side, so no window over a supplier.
+    prev = g.select("supplier_id", F.add_months("quarter", 3).alias("quarter"),
+                    F.col("avg_gap_days").alias("prev_avg_gap_days"))
+    j = g.join(prev, ["supplier_id", "quarter"], "left")
+    return j.select(
+        "supplier_id", "quarter", "orders", "avg_gap_days", "prev_avg_gap_days",
+        (F.col("avg_gap_days") - F.col("prev_avg_gap_days")).cast("decimal(13,2)").alias("drift_days"),
+    )
+
+
+SWITCH_CHUNK = SortKey("order_date")
+SWITCH_ORDER = [SortKey("po_id")]
+
+
+def sku_supplier_switches(purchase_orders: DataFrame) -> DataFrame:
+    """Each change of supplier between consecutive orders of a SKU (current
+    versions with SKU, supplier and order date, ordered by order date and
+    order number), with the run of orders under the supplier before the
+    change and the run after it: orders and mean actual lead time of each
+    run (days, 2 places), and the change between the two means.
+
+    Orders are compared with their predecessor and numbered into runs in
+    pieces of one order date, so a SKU holding a large share of all orders
+    is still spread over many tasks.
+    """
+    cur = current_versions(purchase_orders, "po_id").where(
+        F.col("sku").isNotNull() & F.col("supplier_id").isNotNull() & F.col("order_date").isNotNull()
+    ).select("sku", "po_id", "supplier_id", "order_date", "actual_lead_time_days")
+    prev = previous_value(cur, ["sku"], SWITCH_CHUNK, SWITCH_ORDER, "supplier_id", "_prev_supplier")
+    switch = F.col("_prev_supplier").isNotNull() & (F.col("_prev_supplier") != F.col("supplier_id"))
+    runs = positions_within(prev, ["sku"], SWITCH_CHUNK, SWITCH_ORDER, {"_run": switch.cast("int")})
+    act = F.col("actual_lead_time_days").cast("bigint")
+    per_run = runs.groupBy("sku", "_run").agg(
+        F.first("supplier_id").alias("supplier_id"),
+        F.min_by(F.struct("order_date", "po_id"), F.struct("order_date", "po_id")).alias("_first"),
+        F.count(F.lit(1)).alias("orders"),
+        F.sum(act).alias("_s"),
+        F.count(act).alias("_n"),
+    ).select(
+        "sku", "_run", "supplier_id", F.col("_first.order_date").alias("switch_date"),
+        F.col("_first.po_id").alias("po_id"), "orders",
+        round_ratio(F.col("_s"), F.col("_n"), 2, "decimal(12,2)").alias("avg_lead_time"),
+    )
+    before = per_run.select(
+        "sku", (F.col("_run") + 1).alias("_run"), F.col("supplier_id").alias("from_supplier_id"),
+        F.col("orders").alias("orders_before"), F.col("avg_lead_time").alias("avg_lead_time_before"),
+    )
+    after = per_run.where(F.col("_run") > 0)
+    j = after.join(before, ["sku", "_run"])
+    return j.select(
+        "sku", "switch_date", "po_id", "from_supplier_id",
+        F.col("supplier_id").alias("to_supplier_id"),
+        "orders_before", "avg_lead_time_before",
+        F.col("orders").alias("orders_after"), F.col("avg_lead_time").alias("avg_lead_time_after"),
+        (F.col("avg_lead_time") - F.col("avg_lead_time_before")).cast("decimal(13,2)").alias("lead_time_change"),
+    )
+
 # DuckDB statements over the raw tables stating what each job returns.
 SUPPLIER_RELIABILITY_SQL = f"""{_cte("purchase_orders", "suppliers")}
 SELECT su.supplier_name, count(*) AS total_pos,
@@ -369,3 +442,28 @@ def supplier_lead_time_ewma(purchase_orders: DataFrame, alpha: float = 0.3) -> D
         .otherwise(F.lit(0.0)),
     )
     return out.select("supplier_id", "po_id", "order_date", "actual_lead_time_days", "smoothed_days")
+
+SUPPLIER_PROMISE_DRIFT_SQL = f"""{_cte("purchase_orders")}, {_CURRENT_PO},
+g AS (SELECT supplier_id, date_trunc('quarter', order_date)::DATE AS quarter, count(*) AS orders,
+        {_r("sum(actual_lead_time_days::BIGINT - promised_lead_time_days)", "count(*)", 2, "DECIMAL(12,2)")} AS avg_gap_days
+      FROM cur WHERE supplier_id IS NOT NULL AND order_date IS NOT NULL
+        AND actual_lead_time_days IS NOT NULL AND promised_lead_time_days IS NOT NULL GROUP BY 1, 2)
+SELECT a.supplier_id, a.quarter, a.orders, a.avg_gap_days, b.avg_gap_days AS prev_avg_gap_days,
+  CAST(a.avg_gap_days - b.avg_gap_days AS DECIMAL(13,2)) AS drift_days
+FROM g a LEFT JOIN g b ON a.supplier_id = b.supplier_id AND b.quarter = (a.quarter - INTERVAL 3 MONTH)::DATE"""
+
+SKU_SUPPLIER_SWITCHES_SQL = f"""{_cte("purchase_orders")}, {_CURRENT_PO},
+o AS (SELECT sku, po_id, supplier_id, order_date, actual_lead_time_days,
+        lag(supplier_id) OVER (PARTITION BY sku ORDER BY order_date, po_id NULLS LAST) AS prev_supplier
+      FROM cur WHERE sku IS NOT NULL AND supplier_id IS NOT NULL AND order_date IS NOT NULL),
+r AS (SELECT *, sum(CASE WHEN prev_supplier <> supplier_id THEN 1 ELSE 0 END)
+        OVER (PARTITION BY sku ORDER BY order_date, po_id NULLS LAST ROWS UNBOUNDED PRECEDING) AS run FROM o),
+g AS (SELECT sku, run, any_value(supplier_id) AS supplier_id, min(order_date) AS switch_date,
+        arg_min(po_id, (order_date, po_id)) AS po_id, count(*) AS orders,
+        {_r("sum(actual_lead_time_days)", "count(actual_lead_time_days)", 2, "DECIMAL(12,2)")} AS avg_lead_time
+      FROM r GROUP BY sku, run)
+SELECT a.sku, a.switch_date, a.po_id, b.supplier_id AS from_supplier_id, a.supplier_id AS to_supplier_id,
+  b.orders AS orders_before, b.avg_lead_time AS avg_lead_time_before,
+  a.orders AS orders_after, a.avg_lead_time AS avg_lead_time_after,
+  CAST(a.avg_lead_time - b.avg_lead_time AS DECIMAL(13,2)) AS lead_time_change
+FROM g a JOIN g b ON a.sku = b.sku AND b.run = a.run - 1 WHERE a.run > 0"""

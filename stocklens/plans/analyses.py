@@ -238,6 +238,14 @@ def approx_lead_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return suppliers.approx_lead_time_quantiles(_t(spark, root).purchase_orders)
 
 
+def supplier_promise_drift(spark: SparkSession, root: str) -> DataFrame:
+    return suppliers.supplier_promise_drift(_t(spark, root).purchase_orders)
+
+
+def sku_supplier_switches(spark: SparkSession, root: str) -> DataFrame:
+    return suppliers.sku_supplier_switches(_t(spark, root).purchase_orders)
+
+
 def single_source_skus(spark: SparkSession, root: str) -> DataFrame:
     return suppliers.single_source_skus(_t(spark, root).purchase_orders)
 
