@@ -183,6 +183,35 @@ def stock_reconciliation(ledger: DataFrame, sales: DataFrame) -> DataFrame:
     )
 
 
+
+# Weeks of demand averaged for stock cover: the week itself and the three
+# before it.
+COVER_WEEKS = 4
+
+
+def warehouse_stock_cover(ledger: DataFrame, products: DataFrame, weeks: int = COVER_WEEKS) -> DataFrame:
+    """Per warehouse and ledger week: ending ledger stock summed over the
+    warehouse's SKUs, the week's demand, and weeks of cover, that stock over
+    the mean weekly demand of the last ``weeks`` weeks (the week included;
+    fewer at the start of the ledger), 2 places, null when that demand is
+    zero. Where cover runs short while another warehouse holds many weeks,
+    stock can be moved between sites."""
+    wh = products.where(F.col("warehouse_id").isNotNull()).select("sku", "warehouse_id")
+    g = ledger.join(wh, "sku").groupBy("warehouse_id", "week_start_date").agg(
+        F.sum("ending_stock").alias("_stock"), F.sum("qty_demanded").alias("_demand")
+    )
+    # One row per warehouse and week: the window holds at most 52 rows.
+    w = Window.partitionBy("warehouse_id").orderBy(F.unix_date("week_start_date")).rangeBetween(
+        -7 * (weeks - 1), 0
+    )
+    t = g.withColumn("_dsum", F.sum("_demand").over(w)).withColumn("_n", F.count(F.lit(1)).over(w))
+    return t.select(
+        "warehouse_id", "week_start_date",
+        F.col("_stock").cast("bigint").alias("ending_stock"),
+        F.col("_demand").cast("bigint").alias("qty_demanded"),
+        round_ratio(F.col("_stock") * F.col("_n"), F.col("_dsum"), 2, "decimal(20,2)").alias("weeks_of_cover"),
+    )
+
 # DuckDB statements over the raw tables stating what each job returns.
 REORDER_POINTS_SQL = f"""{_cte("sales_orders", "purchase_orders")},
 d AS (SELECT sku, count(qty_demanded) AS n, sum(qty_demanded) AS s, sum(qty_demanded::BIGINT * qty_demanded) AS ss
@@ -204,3 +233,37 @@ SELECT p.sku, p.starting_stock, CAST(p.starting_stock * p.manufacturing_costs AS
   coalesce(d.rows, 0) AS sales_rows
 FROM p LEFT JOIN d ON p.sku = d.sku
 WHERE p.starting_stock > 0 AND coalesce(d.dem, 0) = 0"""
+
+# The ledger by its recurrence, one week at a time: stock = max(0, previous
+# stock + receipts - demand), starting from the product's starting stock.
+_LEDGER_BY_RECURRENCE = """cal AS (SELECT sku, starting_stock, k FROM p, range(52) r(k) WHERE starting_stock IS NOT NULL),
+d AS (SELECT sku, week_start_date AS wk, sum(qty_demanded) AS dem FROM so
+      WHERE week_start_date BETWEEN DATE '2024-01-01' AND DATE '2024-12-23' GROUP BY 1, 2),
+r AS (SELECT sku, date_trunc('week', received_date)::DATE AS wk, sum(qty_ordered) AS rec FROM po
+      WHERE received_date IS NOT NULL AND date_trunc('week', received_date) BETWEEN DATE '2024-01-01' AND DATE '2024-12-23'
+      GROUP BY 1, 2),
+f AS (SELECT cal.sku, cal.k, cal.starting_stock, coalesce(d.dem, 0) AS dem, coalesce(r.rec, 0) AS rec
+      FROM cal LEFT JOIN d ON cal.sku = d.sku AND d.wk = DATE '2024-01-01' + (7 * cal.k)::INTEGER
+      LEFT JOIN r ON cal.sku = r.sku AND r.wk = DATE '2024-01-01' + (7 * cal.k)::INTEGER),
+led AS (SELECT sku, k, greatest(0, starting_stock::BIGINT + rec - dem) AS stock, dem,
+          greatest(0, dem - (starting_stock::BIGINT + rec)) AS lost FROM f WHERE k = 0
+        UNION ALL
+        SELECT f.sku, f.k, greatest(0, led.stock + f.rec - f.dem), f.dem, greatest(0, f.dem - (led.stock + f.rec))
+        FROM led JOIN f ON f.sku = led.sku AND f.k = led.k + 1)"""
+
+INVENTORY_LEDGER_SQL = f"""{_cte("products", "sales_orders", "purchase_orders").replace("WITH ", "WITH RECURSIVE ", 1)},
+{_LEDGER_BY_RECURRENCE}
+SELECT sku, DATE '2024-01-01' + (7 * k)::INTEGER AS week_start_date, dem::BIGINT AS qty_demanded,
+  (dem - lost)::BIGINT AS qty_fulfilled, CAST(CASE WHEN lost > 0 THEN 1 ELSE 0 END AS INTEGER) AS stockout_flag,
+  stock::BIGINT AS ending_stock
+FROM led"""
+
+WAREHOUSE_WEEKLY_STOCK_COVER_SQL = f"""{_cte("products", "sales_orders", "purchase_orders").replace("WITH ", "WITH RECURSIVE ", 1)},
+{_LEDGER_BY_RECURRENCE},
+g AS (SELECT p.warehouse_id, DATE '2024-01-01' + (7 * led.k)::INTEGER AS week_start_date, sum(led.stock) AS stock, sum(led.dem) AS demand
+      FROM led JOIN p ON led.sku = p.sku WHERE p.warehouse_id IS NOT NULL GROUP BY 1, 2),
+t AS (SELECT *, sum(demand) OVER w AS dsum, count(*) OVER w AS n FROM g
+      WINDOW w AS (PARTITION BY warehouse_id ORDER BY week_start_date RANGE BETWEEN INTERVAL 21 DAYS PRECEDING AND CURRENT ROW))
+SELECT warehouse_id, week_start_date, stock::BIGINT AS ending_stock, demand::BIGINT AS qty_demanded,
+  {_r("stock * n", "dsum", 2, "DECIMAL(20,2)")} AS weeks_of_cover
+FROM t"""

@@ -43,3 +43,10 @@ def stock_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     ledger = replenishment.inventory_ledger(t.products, t.sales_orders, t.purchase_orders)
     return replenishment.stock_reconciliation(ledger, t.sales_orders)
+
+
+def warehouse_weekly_stock_cover(spark: SparkSession, root: str) -> DataFrame:
+    """Weeks of demand covered by ledger stock per warehouse and week."""
+    t = Tables(spark, root)
+    ledger = replenishment.inventory_ledger(t.products, t.sales_orders, t.purchase_orders)
+    return replenishment.warehouse_stock_cover(ledger, t.products)
