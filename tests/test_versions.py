@@ -6,6 +6,8 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from stocklens.functions.versions import BROADCAST_KEYS, current_versions, merge_batch
 from stocklens.streaming.feeds import sku_lost_figures, supplier_figures
@@ -74,3 +76,34 @@ def test_units_lost_stay_null_when_no_current_record_has_both_quantities(spark):
     parts = sku_lost_figures.update(sku_lost_figures.update(None, None, snapshot), before, after)
     [row] = sku_lost_figures.finish(parts).collect()
     assert (row.records, row.units_lost) == (1, None)
+
+
+_row = st.tuples(
+    st.sampled_from(["p1", "p2", "p3", None]),
+    st.sampled_from(["s1", "s2", None]),
+    st.one_of(st.none(), st.integers(0, 20)),
+    st.integers(0, 20),
+    st.integers(1, 4),
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(batches=st.lists(st.lists(_row, min_size=1, max_size=6), min_size=1, max_size=3))
+def test_batches_merged_in_turn_equal_one_merge_of_all(spark, batches):
+    # Small keys, suppliers and load days make repeats, ties and restatements
+    # that move a record between suppliers common.
+    frames = [
+        spark.createDataFrame([(k, s, a, p, _t(d)) for k, s, a, p, d in rows], PO) for rows in batches
+    ]
+    snapshot, parts = None, None
+    for frame in frames:
+        snapshot, before, after = merge_batch(snapshot, frame, "po_id")
+        snapshot = spark.createDataFrame(snapshot.collect(), snapshot.schema)
+        parts = supplier_figures.update(parts, before, after)
+        parts = spark.createDataFrame(parts.collect(), parts.schema)
+    everything = frames[0]
+    for frame in frames[1:]:
+        everything = everything.unionByName(frame)
+    whole = current_versions(everything, "po_id")
+    assert _same(snapshot, whole)
+    assert _same(supplier_figures.finish(parts), supplier_figures.of(whole))
