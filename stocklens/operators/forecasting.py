@@ -275,14 +275,15 @@ def reorder_policy_tuning(sales: DataFrame, purchase_orders: DataFrame, target:
     ).where(F.col("lead_time_weeks").isNotNull())
     w = Window.partitionBy("sku").orderBy("week_start_date")
     ahead = {h: F.sum("_d").over(w.rowsBetween(0, h - 1)) for h in range(1, MAX_COVER_WEEKS + 1)}
-    cover_cnt = {h: F.count(F.lit(1)).over(w.rowsBetween(0, h - 1)) for h in range(1, MAX_COVER_WEEKS + 1)}
     j = weekly.join(params, "sku")
     h = F.least(F.greatest(F.ceil("lead_time_weeks"), F.lit(1)), F.lit(MAX_COVER_WEEKS)).cast("int")
     lead_demand = F.lit(None).cast("double")
-    full = F.lit(False)
     for k in range(MAX_COVER_WEEKS, 0, -1):
         lead_demand = F.when(h == k, ahead[k].cast("double")).otherwise(lead_demand)
-        full = F.when(h == k, cover_cnt[k] == k).otherwise(full)
+    # Every SKU has all weeks of the grid, so the h weeks from a week are
+    # all there exactly when that many weeks remain in the year.
+    last = YEAR_START + dt.timedelta(weeks=WEEKS - 1)
+    full = (F.datediff(F.lit(last), F.col("week_start_date")) / 7 + 1) >= h
     windows = j.select("sku", "avg_weekly_demand", "demand_stddev", "lead_time_weeks",
                        lead_demand.alias("_need"), full.alias("_full")).where("_full")
     base = F.col("avg_weekly_demand") * F.col("lead_time_weeks")
@@ -292,12 +293,17 @@ def reorder_policy_tuning(sales: DataFrame, purchase_orders: DataFrame, target:
         F.avg((F.col("_need") <= base + F.col("safety_factor") * spread).cast("double")).alias("service_level")
     )
     met = F.col("service_level") >= target
-    pick = service.groupBy("sku", "avg_weekly_demand", "demand_stddev", "lead_time_weeks").agg(
-        F.min(F.when(met, F.col("safety_factor"))).alias("_z_met"), F.max("safety_factor").alias("_z_max")
-    )
-    chosen = pick.withColumn("safety_factor", F.coalesce("_z_met", "_z_max")).join(
-        service.select("sku", "safety_factor", "service_level"), ["sku", "safety_factor"]
+    # The least of (unmet, factor if met else -factor) is the smallest factor
+    # meeting the target, or else the largest factor tried.
+    rank = F.struct(
+        (~met).alias("_unmet"),
+        F.when(met, F.col("safety_factor")).otherwise(-F.col("safety_factor")).alias("_order"),
+        F.col("safety_factor"), F.col("service_level"),
     )
+    chosen = service.groupBy("sku", "avg_weekly_demand", "demand_stddev", "lead_time_weeks").agg(
+        F.min(rank).alias("_pick")
+    ).select("sku", "avg_weekly_demand", "demand_stddev", "lead_time_weeks", "_pick.safety_factor",
+             "_pick.service_level")
     rop = (F.col("avg_weekly_demand") * F.col("lead_time_weeks")
            + F.col("safety_factor") * F.col("demand_stddev") * F.sqrt(F.greatest(F.col("lead_time_weeks"), F.lit(1.0))))
     return chosen.select(
