@@ -68,6 +68,16 @@ def abc_tier_summary(spark: SparkSession, root: str) -> DataFrame:
     return segmentation.abc_tier_summary(_t(spark, root).products)
 
 
+def abc_xyz_classification(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return segmentation.abc_xyz_classification(t.products, t.sales_orders)
+
+
+def abc_xyz_matrix(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return segmentation.abc_xyz_matrix(t.products, t.sales_orders)
+
+
 def revenue_quartiles(spark: SparkSession, root: str) -> DataFrame:
     return segmentation.revenue_quartiles(_t(spark, root).products)
 

@@ -216,3 +216,20 @@ def test_global_positions_equal_plain_window(spark):
                       F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("r"))
     want = {r.sku: (r.p, r.r) for r in plain.collect()}
     assert got == want
+
+
+def test_xyz_class_limits_are_exact(spark):
+    # Weekly demand series and the class their coefficient of variation gives.
+    cases = [
+        ((1, 2, 3), "X"),      # cv exactly 1/2
+        ((1, 2, 4), "Y"),      # cv 0.65
+        ((0, 1, 2), "Y"),      # cv exactly 1
+        ((0, 0, 3), "Z"),      # cv 1.73
+        ((5,), None),          # one week: no deviation
+        ((0, 0), None),        # no demand: no mean to divide by
+        ((-3, 1), "X"),        # negative mean: negative cv
+    ]
+    rows = [(i, len(xs), sum(xs), sum(x * x for x in xs)) for i, (xs, _) in enumerate(cases)]
+    df = spark.createDataFrame(rows, "i int, n bigint, s bigint, ss bigint")
+    got = {r.i: r.c for r in df.select("i", segmentation.xyz_class(F.col("n"), F.col("s"), F.col("ss")).alias("c")).collect()}
+    assert [got[i] for i in range(len(cases))] == [want for _, want in cases]
