@@ -1,5 +1,5 @@
 """Helpers that the corpus operators share: stored intermediate tables, row
-identity, and narrowing a large table by a set of keys."""
+identity, narrowing a large table by a set of keys, and cutting texts."""
 
 from __future__ import annotations
 
@@ -22,12 +22,16 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return write_table(df, run_dir(df.sparkSession, job))
 
 
+def row_hash(doc_id: str = "doc_id", text: str = "text") -> Column:
+    """Tells apart rows that share an id; identical rows share it."""
+    return F.hash(F.col(doc_id).cast("long"), F.coalesce(F.col(text), F.lit("")))
+
+
 def text_rows(documents: DataFrame) -> DataFrame:
-    """(doc_id, row, text) of ``documents``. ``row`` is a hash of id and text:
-    it tells apart rows that share an id; identical rows share it."""
+    """(doc_id, row, text) of ``documents``, with ``row`` of ``row_hash``."""
     return documents.select(
         F.col("doc_id").cast("long").alias("doc_id"),
-        F.hash("doc_id", "text").alias("row"),
+        row_hash().alias("row"),
         F.coalesce(F.col("text"), F.lit("")).alias("text"),
     )
 
@@ -37,6 +41,20 @@ def same_row(left: DataFrame, right: DataFrame) -> Column:
     return left["doc_id"].eqNullSafe(right["doc_id"]) & (left["row"] == right["row"])
 
 
+def packed(table: DataFrame) -> DataFrame:
+    """``table`` as one struct column ``all``, so that its other columns can't
+    clash with names that an operator uses."""
+    return table.select(F.struct(*[F.col(f"`{c}`") for c in table.columns]).alias("all"))
+
+
+def unpacked(df: DataFrame, table: DataFrame, new: dict[str, Column]) -> DataFrame:
+    """The columns of ``table`` out of ``all``, then ``new``, which replace
+    columns of the same name."""
+    taken = {name.lower() for name in new}
+    own = [F.col(f"all.`{c}`").alias(c) for c in table.columns if c.lower() not in taken]
+    return df.select(*own, *[value.alias(name) for name, value in new.items()])
+
+
 def narrowed(df: DataFrame, keys: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
     """Split ``df`` into rows whose ``column`` may be in ``keys`` and rows
     whose ``column`` certainly is not, without a shuffle of ``df``.
@@ -67,6 +85,12 @@ def per_batch(work: Callable[[pa.RecordBatch], dict], schema: pa.Schema) -> Call
     return run
 
 
+def ddl(schema: pa.Schema) -> str:
+    """``schema`` as Spark writes it."""
+    kinds = {pa.int64(): "long", pa.int32(): "int", pa.float64(): "double", pa.string(): "string", pa.bool_(): "boolean", pa.binary(): "binary"}
+    return ", ".join(f"`{f.name}` {kinds[f.type]}" for f in schema)
+
+
 #: What a function that cuts parts out of texts returns for each.
 KEEPS = "text binary, n_units long, n_removed long, n_spans long"
 
@@ -88,19 +112,16 @@ def joined(parts: list[dict]) -> list[tuple[int, int]]:
 
 def cut_documents(documents: DataFrame, parts: DataFrame, cut: Callable, n_units: str, kept: str | None = None) -> DataFrame:
     """``documents`` after ``cut(text, parts)``, with ``parts`` per row as
-    ``windows.repeated_parts`` returns them.
+    ``windows.gathered`` returns them.
 
     Texts that no part can concern are not shuffled. The cut text replaces
     ``text``, or goes as bytes into the column ``kept``. Null texts stay null.
     """
-    row = F.hash("doc_id", "text")
-    parts = stored(parts.select(F.col("doc_id").alias("_doc"), F.col("row").alias("_row"), F.col("parts").alias("_parts")), "parts")
-    # The bucket must hash the same type on both sides.
-    wide = documents.withColumn("_id", F.col("doc_id").cast("long"))
-    touched, clear = narrowed(wide, parts.withColumnRenamed("_doc", "_id"), "_id")
-    touched = touched.join(parts, touched["_id"].eqNullSafe(parts["_doc"]) & (row == parts["_row"]), "left").drop("_doc", "_row")
-    both = touched.unionByName(clear.withColumn("_parts", F.lit(None).cast(parts.schema["_parts"].dataType)))
-    both = both.withColumn("_cut", cut("text", "_parts"))
-    text = F.col("_cut.text") if kept else F.when(F.col("text").isNotNull(), F.col("_cut.text").cast("string"))
-    new = {kept or "text": text, n_units: F.col("_cut.n_units"), "n_removed": F.col("_cut.n_removed"), "n_spans": F.col("_cut.n_spans")}
-    return both.withColumns(new).drop("_id", "_parts", "_cut")
+    parts = stored(parts, "parts")
+    wide = packed(documents).select("all", F.col("all.doc_id").cast("long").alias("doc_id"), row_hash("all.doc_id", "all.text").alias("row"))
+    touched, clear = narrowed(wide, parts, "doc_id")
+    touched = touched.join(parts, same_row(touched, parts), "left").select("all", "parts")
+    both = touched.unionByName(clear.select("all", F.lit(None).cast(parts.schema["parts"].dataType).alias("parts")))
+    both = both.select("all", F.arrow_udf(cut, KEEPS)("all.text", "parts").alias("cut"))
+    text = F.col("cut.text") if kept else F.when(F.col("all.text").isNotNull(), F.col("cut.text").cast("string"))
+    return unpacked(both, documents, {kept or "text": text, n_units: F.col("cut.n_units"), "n_removed": F.col("cut.n_removed"), "n_spans": F.col("cut.n_spans")})

@@ -1,8 +1,9 @@
 """Removing passages that repeat an earlier passage of the corpus.
 
-Runs of words are the edges of a De Bruijn graph. Edges that always follow
-one another form a nonbranching path; a path that occurs again is settled as
-a whole, and only where copies part ways are single edges compared (see
+Runs of ``words`` consecutive words are the edges of a De Bruijn graph.
+Consecutive edges with the same anchor are compacted into one path before
+anything is shuffled. Spark joins then find the paths that occur again, which
+are settled as a whole; only where paths branch are single edges compared (see
 ``windows``). The source coordinates of the first copy decide what stays.
 """
 
@@ -12,17 +13,15 @@ import re
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from stocklens.llm.corpus import KEEPS, cut_documents, joined, keeps, texts
-from stocklens.llm.windows import repeated_parts, word_units
+from stocklens.llm.corpus import cut_documents, joined, keeps, texts
+from stocklens.llm.windows import copied_parts, gathered, parting_spans, repeated_spans, repeated_windows, word_units
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 #: Words in the core that anchors a window.
 CORE = 5
 
 
-@F.arrow_udf(KEEPS)
 def without_words(text: pa.Array, parts: pa.Array) -> pa.Array:
     """Each text without the words in its parts, which are (first, last + 1)
     word numbers; white space between kept words stays as it was."""
@@ -54,5 +53,7 @@ def drop_repeated_passages(documents: DataFrame, words: int = 20) -> DataFrame:
     ``n_words``, ``n_removed`` and ``n_spans`` (runs removed) are added, in
     place of any columns of those names.
     """
-    parts = repeated_parts(documents, word_units, words, min(CORE, words), keep_first=True)
-    return cut_documents(documents, parts, without_words, "n_words")
+    paths, different = repeated_spans(documents, word_units, words, min(CORE, words))
+    whole = copied_parts(paths, different, words, keep_first=True)
+    branching = repeated_windows(documents, parting_spans(different), word_units, words, keep_first=True)
+    return cut_documents(documents, gathered(whole.unionByName(branching)), without_words, "n_words")

@@ -11,12 +11,11 @@ windows are first grouped into spans:
    leave here, which is most text.
 3. Copies of a whole span repeat together, so they are settled as one.
 4. Where different spans share a core, the copies part ways somewhere near
-   it. Only one copy of each such span is split into its single windows,
-   which are then compared one by one.
+   it. Only one copy of each such span is looked at window by window.
 
 The result is the same as comparing all windows, with work and shuffles in
 proportion to the text, whatever the size of a group of copies. Equality is
-judged by 64-bit hashes.
+judged by two 64-bit hashes, of the core and of the whole.
 """
 
 from __future__ import annotations
@@ -29,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocklens.llm.corpus import narrowed, per_batch, same_row, stored, text_rows, texts
+from stocklens.llm.corpus import ddl, narrowed, per_batch, same_row, stored, text_rows, texts
 
 BASE = 0x9E3779B97F4A7C13
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -93,10 +92,11 @@ def sliding_least(x: np.ndarray, width: int) -> np.ndarray:
 
 
 def spans(units: np.ndarray, length: int, core: int) -> tuple[np.ndarray, ...]:
-    """The spans of one document: first window, number of windows, hash of the
-    core, and hash of all units that the span's windows cover."""
+    """The spans of one document: first window, number of windows, distance of
+    the core from the first window, hash of the core, and hash of all units
+    that the span's windows cover."""
     if len(units) < length:
-        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.uint64, np.uint64))
+        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
     rolling = Rolling(units)
     cores = rolling.all(core)
     # Upper half: hash. Lower half: position, so that the first of equal cores wins.
@@ -104,22 +104,23 @@ def spans(units: np.ndarray, length: int, core: int) -> tuple[np.ndarray, ...]:
     anchor = sliding_least(ranked, length - core + 1) & np.uint64(0xFFFFFFFF)
     starts = np.concatenate(([0], np.flatnonzero(anchor[1:] != anchor[:-1]) + 1))
     ends = np.append(starts[1:], len(anchor))
-    return starts, ends - starts, cores[anchor[starts].astype(np.int64)], rolling.of(starts, ends + length - 1)
+    at = anchor[starts].astype(np.int64)
+    return starts, ends - starts, at - starts, cores[at], rolling.of(starts, ends + length - 1)
 
 
-SPAN_SCHEMA = pa.schema([("doc_id", pa.int64()), ("row", pa.int32()), ("start", pa.int32()), ("windows", pa.int32()), ("core", pa.int64()), ("span", pa.int64())])
-WINDOW_SCHEMA = pa.schema([("doc_id", pa.int64()), ("row", pa.int32()), ("start", pa.int32()), ("copies", pa.int64()), ("window", pa.int64())])
+SPAN_SCHEMA = pa.schema([("doc_id", pa.int64()), ("row", pa.int32()), ("start", pa.int32()), ("windows", pa.int32()), ("ahead", pa.int32()), ("core", pa.int64()), ("span", pa.int64())])
+WINDOW_SCHEMA = pa.schema([("doc_id", pa.int64()), ("row", pa.int32()), ("start", pa.int32()), ("copies", pa.int64()), ("core", pa.int64()), ("window", pa.int64())])
 
 
 def _span_columns(units: Callable[[bytes], np.ndarray], length: int, core: int) -> Callable[[pa.RecordBatch], dict]:
     def work(batch: pa.RecordBatch) -> dict:
         found = [spans(units(t), length, core) for t in texts(batch["text"])]
         sizes = np.array([len(f[0]) for f in found])
-        start, windows, cores, whole = (np.concatenate(x) for x in zip(*found, strict=True))
+        start, windows, ahead, cores, whole = (np.concatenate(x) for x in zip(*found, strict=True))
         at = pa.array(np.repeat(np.arange(batch.num_rows), sizes))
         return {
-            "doc_id": batch["doc_id"].take(at), "row": batch["row"].take(at), "start": start.astype(np.int32),
-            "windows": windows.astype(np.int32), "core": cores.view(np.int64), "span": whole.view(np.int64),
+            "doc_id": batch["doc_id"].take(at), "row": batch["row"].take(at), "start": start.astype(np.int32), "windows": windows.astype(np.int32),
+            "ahead": ahead.astype(np.int32), "core": cores.view(np.int64), "span": whole.view(np.int64),
         }
 
     return work
@@ -127,79 +128,78 @@ def _span_columns(units: Callable[[bytes], np.ndarray], length: int, core: int)
 
 def _window_columns(units: Callable[[bytes], np.ndarray], length: int) -> Callable[[pa.RecordBatch], dict]:
     def work(batch: pa.RecordBatch) -> dict:
-        starts, hashes, copies, at = [], [], [], []
-        for i, (text, parts) in enumerate(zip(texts(batch["text"]), batch["parts"].to_pylist(), strict=True)):
+        columns: list[tuple] = []
+        for i, (text, own) in enumerate(zip(texts(batch["text"]), batch["spans"].to_pylist(), strict=True)):
             every = Rolling(units(text)).all(length)
-            for part in parts:
-                own = np.arange(part["start"], part["start"] + part["windows"])
-                starts.append(own)
-                hashes.append(every[own])
-                copies.append(np.full(len(own), part["copies"]))
-                at.append(np.full(len(own), i))
-        at = pa.array(np.concatenate(at))
+            for s in own:
+                starts = np.arange(s["start"], s["start"] + s["windows"])
+                columns.append((np.full(len(starts), i), starts, every[starts], np.full(len(starts), s["copies"]), np.full(len(starts), s["core"])))
+        at, starts, hashes, copies, cores = (np.concatenate(x) for x in zip(*columns, strict=True))
+        at = pa.array(at)
         return {
-            "doc_id": batch["doc_id"].take(at), "row": batch["row"].take(at), "start": np.concatenate(starts).astype(np.int32),
-            "copies": np.concatenate(copies), "window": np.concatenate(hashes).view(np.int64),
+            "doc_id": batch["doc_id"].take(at), "row": batch["row"].take(at), "start": starts.astype(np.int32),
+            "copies": copies, "core": cores, "window": hashes.view(np.int64),
         }
 
     return work
 
 
-def ddl(schema: pa.Schema) -> str:
-    kinds = {pa.int64(): "long", pa.int32(): "int", pa.float64(): "double", pa.string(): "string", pa.bool_(): "boolean", pa.binary(): "binary"}
-    return ", ".join(f"`{f.name}` {kinds[f.type]}" for f in schema)
+def repeated_spans(documents: DataFrame, units: Callable[[bytes], np.ndarray], length: int, core: int) -> tuple[DataFrame, DataFrame]:
+    """Steps 1 to 3 over ``documents``, for windows of ``length`` units and
+    cores of ``core`` units.
 
-
-def repeated_parts(
-    documents: DataFrame,
-    units: Callable[[bytes], np.ndarray],
-    length: int,
-    core: int,
-    keep_first: bool,
-    repeats: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-) -> DataFrame:
-    """Parts of documents covered by windows of ``length`` units that occur more than once.
-
-    With ``keep_first`` the first copy of a window (least doc_id, then least
-    start) doesn't count as repeated. ``core`` is the length of an anchor.
-    ``repeats`` may replace how single windows are compared in step 4: it gets
-    the windows and (doc_id, row, text) and returns (window, copies) of those
-    found more than once.
-
-    Returns one row per affected document row: doc_id, row (see
-    ``text_rows``) and ``parts``, an array of (start, end) in units, which may
-    touch or overlap.
+    Returns all spans whose core occurs more than once, and the different
+    spans among them with their number of ``copies`` and their ``first`` copy
+    (least doc_id, then least start).
     """
-    rows = text_rows(documents)
-    found = stored(rows.mapInArrow(per_batch(_span_columns(units, length, core), SPAN_SCHEMA), ddl(SPAN_SCHEMA)), "spans")
+    found = stored(text_rows(documents).mapInArrow(per_batch(_span_columns(units, length, core), SPAN_SCHEMA), ddl(SPAN_SCHEMA)), "spans")
     cores = found.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
     found = stored(found.join(cores, "core"), "repeated-spans")
+    place = F.struct("doc_id", "start", "row", "windows", "ahead")
+    return found, stored(found.groupBy("core", "span").agg(F.count("*").alias("copies"), F.min(place).alias("first")), "distinct-spans")
 
-    place = F.struct("doc_id", "start", "row", "windows")
-    whole = stored(found.groupBy("core", "span").agg(F.count("*").alias("copies"), F.min(place).alias("first")), "distinct-spans")
+
+def copied_parts(found: DataFrame, different: DataFrame, length: int, keep_first: bool) -> DataFrame:
+    """(doc_id, row, start, end) of every span that is repeated as a whole;
+    with ``keep_first``, without its first copy."""
     later = F.struct(F.col("doc_id"), F.col("start")) > F.struct("first.doc_id", "first.start")
-    copied = (
-        found.join(whole.where("copies > 1"), ["core", "span"])
+    return (
+        found.join(different.where("copies > 1").select("core", "span", "first"), ["core", "span"])
         .where(later if keep_first else F.lit(True))
         .select("doc_id", "row", "start", (F.col("start") + F.col("windows") + F.lit(length - 1)).alias("end"))
     )
 
-    parting = whole.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
-    wanted = stored(
-        whole.join(parting, "core")
-        .groupBy("first.doc_id", "first.row")
-        .agg(F.collect_list(F.struct("first.start", "first.windows", "copies")).alias("parts")),
-        "parting-spans",
-    )
-    near, _ = narrowed(rows, wanted, "doc_id")
-    cut = near.join(wanted, same_row(near, wanted)).select(near["doc_id"], near["row"], near["text"], "parts")
-    single = stored(cut.mapInArrow(per_batch(_window_columns(units, length), WINDOW_SCHEMA), ddl(WINDOW_SCHEMA)), "windows")
-    again = single.groupBy("window").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"), F.sum("copies").alias("total")).where("n > 1")
-    if repeats:
-        again = again.join(repeats(single, rows), "window", "left_semi")
-    lone = (
-        single.join(again, "window")
+
+def parting_spans(different: DataFrame) -> DataFrame:
+    """One copy of each span that shares its core with a different one, and
+    ``n``, the number of different spans at that core."""
+    shared = different.groupBy("core").agg(F.count("*").alias("n")).where("n > 1")
+    return different.join(shared, "core").select("core", "copies", "n", "first.*")
+
+
+def with_texts(documents: DataFrame, parting: DataFrame) -> DataFrame:
+    """(doc_id, row, text, spans): the texts that ``parting`` spans lie in."""
+    own = F.collect_list(F.struct("start", "windows", "ahead", "copies", "core")).alias("spans")
+    wanted = stored(parting.groupBy("doc_id", "row").agg(own), "parting-spans")
+    # Equal rows are the same text: one is enough.
+    near, _ = narrowed(text_rows(documents), wanted, "doc_id")
+    found = near.join(wanted, same_row(near, wanted)).select(near["doc_id"], near["row"], near["text"], "spans")
+    return found.groupBy("doc_id", "row").agg(F.first("text").alias("text"), F.first("spans").alias("spans"))
+
+
+def repeated_windows(documents: DataFrame, parting: DataFrame, units: Callable[[bytes], np.ndarray], length: int, keep_first: bool) -> DataFrame:
+    """(doc_id, row, start, end) of the single windows in ``parting`` spans
+    that occur more than once; with ``keep_first``, without the first."""
+    single = stored(with_texts(documents, parting).mapInArrow(per_batch(_window_columns(units, length), WINDOW_SCHEMA), ddl(WINDOW_SCHEMA)), "windows")
+    again = single.groupBy("core", "window").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    return (
+        single.join(again, ["core", "window"])
         .where(F.struct(F.col("doc_id"), F.col("start")) > F.col("first") if keep_first else F.col("copies") == 1)
         .select("doc_id", "row", "start", (F.col("start") + F.lit(length)).alias("end"))
     )
-    return copied.unionByName(lone).groupBy("doc_id", "row").agg(F.collect_set(F.struct("start", "end")).alias("parts"))
+
+
+def gathered(parts: DataFrame) -> DataFrame:
+    """(doc_id, row, start, end) as one row per document row: ``parts`` is an
+    array of (start, end) in units, which may touch or overlap."""
+    return parts.groupBy("doc_id", "row").agg(F.collect_set(F.struct("start", "end")).alias("parts"))
