@@ -6,11 +6,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklens.plans.storage import run_dir, write_table
 
+#: Rows that a task works on at once.
+AT_ONCE = 500
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 #: Key buckets of ``narrowed``; its broadcast never exceeds this many longs.
 KEY_BUCKETS = 1 << 20
 
@@ -22,6 +25,14 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return write_table(df, run_dir(df.sparkSession, job))
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand Python workers a few texts at a time, unless the session already
+    has a batch size of its own: Spark's default of 10,000 rows is meant for
+    short ones and costs hundreds of megabytes with documents."""
+    if spark.conf.get(BATCH_ROWS) == "10000":
+        spark.conf.set(BATCH_ROWS, str(AT_ONCE))
+
+
 def row_hash(doc_id: str = "doc_id", text: str = "text") -> Column:
     """Tells apart rows that share an id; identical rows share it."""
     return F.hash(F.col(doc_id).cast("long"), F.coalesce(F.col(text), F.lit("")))
@@ -29,6 +40,7 @@ def row_hash(doc_id: str = "doc_id", text: str = "text") -> Column:
 
 def text_rows(documents: DataFrame) -> DataFrame:
     """(doc_id, row, text) of ``documents``, with ``row`` of ``row_hash``."""
+    small_batches(documents.sparkSession)
     return documents.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         row_hash().alias("row"),
@@ -44,6 +56,7 @@ def same_row(left: DataFrame, right: DataFrame) -> Column:
 def packed(table: DataFrame) -> DataFrame:
     """``table`` as one struct column ``all``, so that its other columns can't
     clash with names that an operator uses."""
+    small_batches(table.sparkSession)
     return table.select(F.struct(*[F.col(f"`{c}`") for c in table.columns]).alias("all"))
 
 
@@ -75,12 +88,12 @@ def texts(column: pa.Array) -> list[bytes]:
 
 def per_batch(work: Callable[[pa.RecordBatch], dict], schema: pa.Schema) -> Callable:
     """A function for ``mapInArrow`` that turns each batch into the columns
-    that ``work`` returns for it."""
+    that ``work`` returns for it, a few rows at a time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield pa.RecordBatch.from_pydict(work(batch), schema=schema)
+            for at in range(0, batch.num_rows, AT_ONCE):
+                yield pa.RecordBatch.from_pydict(work(batch.slice(at, AT_ONCE)), schema=schema)
 
     return run
 

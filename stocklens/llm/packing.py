@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stocklens.llm.corpus import ddl, stored, text_rows
+from stocklens.llm.corpus import ddl, per_batch, stored, text_rows
 
 #: Pieces that a partition packs on average.
 PARTITION = 50_000
@@ -32,7 +31,9 @@ MEETING = 16
 #: Sequences that a partition with a gap hands out for each one it has too many.
 HANDED_OUT = 32
 #: Words whose ids a task remembers.
-REMEMBERED = 300_000
+REMEMBERED = 100_000
+#: Words that are tokenized at once.
+WORDS = 2_000
 
 
 class WordIds:
@@ -54,8 +55,10 @@ class WordIds:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = list({w for own in words for w in own}.difference(self.known))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        for i in range(0, len(new), WORDS):
+            some = new[i : i + WORDS]
+            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
+                self.known[word] = np.array(found.ids, "<u4").tobytes()
         return [b"".join(map(self.known.__getitem__, own)) for own in words]
 
 
@@ -73,20 +76,17 @@ def pieces(documents: DataFrame, tokenizer: str, size: int, end: int) -> DataFra
     ``size``: (doc_id, row, piece, start, length, ids_crc32)."""
     last = np.array([end], "<u4").tobytes()
 
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
-                out = []
-                ids = word_ids(tokenizer).of(batch["text"].to_pylist())
-                for doc_id, row, own in zip(batch["doc_id"].to_pylist(), batch["row"].to_pylist(), ids, strict=True):
-                    own += last
-                    for i in range(0, len(own), 4 * size):
-                        cut = own[i : i + 4 * size]
-                        out.append((doc_id, row, i // (4 * size), i // 4, len(cut) // 4, zlib.crc32(cut)))
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out, strict=True), PIECES, strict=True)], schema=PIECES)
-
-    return text_rows(documents).mapInArrow(work, ddl(PIECES))
+    def work(batch: pa.RecordBatch) -> dict:
+        out = []
+        ids = word_ids(tokenizer).of(batch["text"].to_pylist())
+        for doc_id, row, own in zip(batch["doc_id"].to_pylist(), batch["row"].to_pylist(), ids, strict=True):
+            own += last
+            for i in range(0, len(own), 4 * size):
+                cut = own[i : i + 4 * size]
+                out.append((doc_id, row, i // (4 * size), i // 4, len(cut) // 4, zlib.crc32(cut)))
+        return dict(zip(PIECES.names, map(list, zip(*out, strict=True)), strict=True))
+
+    return text_rows(documents).mapInArrow(per_batch(work, PIECES), ddl(PIECES))
 
 
 def fewest(lengths: np.ndarray, size: int) -> int:

@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocklens.llm.corpus import packed, unpacked
+from stocklens.llm.corpus import AT_ONCE, packed, unpacked
 
 #: The parts of a text that pieces never cross: contractions, letters, single digits, other signs.
 PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
@@ -27,7 +27,7 @@ END = "</w>"
 LAST = 256
 SYMBOLS = 2 * LAST
 #: Words whose counts a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 150_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -154,8 +154,8 @@ def count_tokens(documents: DataFrame, vocabulary: str) -> DataFrame:
 
     def work(text: pa.Array) -> pa.Array:
         found, own = [], [t or "" for t in text.to_pylist()]
-        for i in range(0, len(own), 500):
-            found += word_counts(vocabulary).of(own[i : i + 500])
+        for i in range(0, len(own), AT_ONCE):
+            found += word_counts(vocabulary).of(own[i : i + AT_ONCE])
         return pa.array([{"n_words": w, "n_tokens": t} for w, t in found], COUNTS)
 
     counted = packed(documents).select("all", F.arrow_udf(work, "n_words long, n_tokens long")("all.text").alias("found"))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocklens.llm.corpus import per_batch, stored, texts
+from stocklens.llm.corpus import per_batch, small_batches, stored, texts
 
 #: Insults that are always voters, in English.
 INSULTS = ("bastard", "bitch", "clown", "disgusting", "dumb", "filth", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "ugly", "vermin", "worthless")
@@ -131,6 +131,7 @@ def _signs_of(batch: pa.RecordBatch) -> dict:
 def labelled_signs(documents: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
     """(signs, toxic) of ``rows`` labelled documents, taken by a hash of their
     ids. Equal texts count once; of contradicting labels the toxic one holds."""
+    small_batches(documents.sparkSession)
     known = labels.where("doc_id is not null and toxic is not null").groupBy(F.col("doc_id").cast("long").alias("id")).agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     # At most ``rows`` ids are sent to all executors.
     chosen = F.broadcast(known.orderBy(F.xxhash64("id"), "id").limit(rows))
