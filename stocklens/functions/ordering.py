@@ -18,7 +18,7 @@ order, and hence every running figure, is fully determined.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -166,6 +166,19 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFr
     return left.join(renamed, cond).drop(*[f"_r_{k}" for k in keys])
 
 
+#: Ids in one piece of a group, besides its day or week.
+ID_RANGE = 1_000_000
+
+
+def _id_range(df: DataFrame, key: SortKey) -> tuple[Column, SortKey]:
+    """A column that cuts rows into ranges of ``key``, if that is a number, and
+    how the ranges sort. One product or supplier can hold a large share of a
+    day's rows, too many for one task."""
+    whole = df.schema[key.name].dataType.typeName() in ("long", "integer", "short", "byte")
+    column = F.floor(F.col(key.name) / ID_RANGE) if whole else F.lit(0)
+    return column, replace(key, name="_range")
+
+
 def positions_within(
     df: DataFrame,
     part: list[str],
@@ -186,13 +199,15 @@ def positions_within(
     tagged = df
     for name, expr in running.items():
         tagged = tagged.withColumn(f"_v_{name}", expr.cast("bigint"))
-    keys = part + [chunk.name]
+    range_of, range_key = _id_range(df, order[0])
+    tagged = tagged.withColumn("_range", range_of)
+    keys = part + [chunk.name, "_range"]
     per_chunk = tagged.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_c_rows"),
         *[F.sum(f"_v_{n}").alias(f"_c_{n}") for n in running],
     )
     earlier = (
-        Window.partitionBy(*part).orderBy(chunk.column())
+        Window.partitionBy(*part).orderBy(chunk.column(), range_key.column())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     offsets = per_chunk.select(
@@ -206,7 +221,7 @@ def positions_within(
     out = joined.withColumn("_pos", F.row_number().over(w) + F.col("_o_rows"))
     for n in running:
         out = out.withColumn(n, F.coalesce(F.sum(f"_v_{n}").over(upto), F.lit(0)) + F.col(f"_o_{n}"))
-    return out.drop("_o_rows", *[f"_o_{n}" for n in running], *[f"_v_{n}" for n in running])
+    return out.drop("_range", "_o_rows", *[f"_o_{n}" for n in running], *[f"_v_{n}" for n in running])
 
 
 def previous_value(
@@ -225,16 +240,18 @@ def previous_value(
     small per-piece table. This keeps a very large group from landing in one
     task.
     """
-    keys = part + [chunk.name]
+    range_of, range_key = _id_range(df, order[0])
+    df = df.withColumn("_range", range_of)
+    keys = part + [chunk.name, "_range"]
     order_struct = F.struct(*[F.col(k.name) for k in order])
     # The last row of a piece is the greatest in ``order``; the helper
     # assumes ``order`` is ascending, which is how callers use it.
     per_chunk = df.groupBy(*keys).agg(F.max_by(F.col(value), order_struct).alias("_last"))
-    w_chunk = Window.partitionBy(*part).orderBy(chunk.column())
+    w_chunk = Window.partitionBy(*part).orderBy(chunk.column(), range_key.column())
     carried = per_chunk.select(*keys, F.lag("_last").over(w_chunk).alias("_carried"))
     joined = null_safe_join(df, carried, keys)
     w = Window.partitionBy(*keys).orderBy(*[k.column() for k in order])
     return joined.withColumn(
         out,
         F.when(F.row_number().over(w) == 1, F.col("_carried")).otherwise(F.lag(value).over(w)),
-    ).drop("_carried")
+    ).drop("_carried", "_range")

@@ -79,20 +79,27 @@ def late_delivery_classifier(purchase_orders: DataFrame, split: dt.date = QUARTE
         return df.groupBy(*keys).agg(
             F.regr_slope(y, x).alias("_b"), F.regr_intercept(y, x).alias("_a"),
             F.regr_syy(y, x).alias("_syy"), F.regr_sxy(y, x).alias("_sxy"), F.regr_count(y, x).alias("_n"),
+            F.avg(y - x).alias("_gap"), F.stddev(y - x).alias("_gap_sd"),
         ).withColumn(
             "_sd", F.sqrt(F.greatest((F.col("_syy") - F.col("_b") * F.col("_sxy")) / (F.col("_n") - 2), F.lit(1e-6)))
-        ).where(F.col("_n") >= 3).select(*keys, "_a", "_b", "_sd")
+        ).where(F.col("_n") >= 3).select(
+            *keys,
+            # Where all promises are alike there is no line: the mean delay and its spread say it all.
+            F.coalesce("_a", "_gap").alias("_a"), F.coalesce("_b", F.lit(1.0)).alias("_b"),
+            F.when(F.col("_b").isNull(), F.greatest("_gap_sd", F.lit(1e-3))).otherwise(F.col("_sd")).alias("_sd"),
+        )
 
     per = fit(train, "supplier_id")
     overall = fit(train.withColumn("_one", F.lit(1)), "_one").select(
         "_one", *[F.col(c).alias(f"{c}_g") for c in ("_a", "_b", "_sd")]
     )
     j = test.join(per, test["supplier_id"].eqNullSafe(per["supplier_id"]), "left").drop(per["supplier_id"])
-    j = j.withColumn("_one", F.lit(1)).join(F.broadcast(overall), "_one")
+    j = j.withColumn("_one", F.lit(1)).join(F.broadcast(overall), "_one", "left")
     a = F.coalesce(F.col("_a"), F.col("_a_g"))
     b = F.coalesce(F.col("_b"), F.col("_b_g"))
     sd = F.coalesce(F.col("_sd"), F.col("_sd_g"))
-    z = (a + (b - 1) * x - F.lit(0.5)) / sd
+    # With under three training orders in all, nothing is known: even odds.
+    z = F.coalesce((a + (b - 1) * x - F.lit(0.5)) / sd, F.lit(0.0))
     return j.select("po_id", (F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-1.702) * z))).alias("late_probability"))
 
 
@@ -104,22 +111,24 @@ def _mondays(start: dt.date = YEAR_START, weeks: int = WEEKS) -> Column:
 
 
 def weekly_demand_forecast(sales: DataFrame, products: DataFrame, split: dt.date = TEST_WEEKS_START,
-                           test_weeks: int = 8, history_weeks: int = 13) -> DataFrame:
+                           test_weeks: int = 8, half_life: float = 8.0) -> DataFrame:
     """Forecast of each product's demand in the ``test_weeks`` weeks from
-    ``split``: the median of its last ``history_weeks`` training weeks,
-    weeks without rows counting as zero demand. The median is robust to the
-    spikes that inflate a mean. Each SKU has at most ``history_weeks``
-    values, so the exact median is cheap."""
+    ``split``: the weighted median of all its weeks before, weeks without rows
+    counting as zero demand. A week weighs half as much as one ``half_life``
+    weeks later. The median is robust to the spikes that inflate a mean. Each
+    SKU has one value per calendar week, so the exact median is cheap."""
     cur = current_versions(sales, "so_id").where(F.col("week_start_date").isNotNull())
-    history_start = split - dt.timedelta(weeks=history_weeks)
+    history_weeks = (split - YEAR_START).days // 7
     train = cur.where(F.col("week_start_date") < F.lit(split))
     skus = train.select("sku").distinct().join(products.select("sku"), "sku")
-    recent = train.where(F.col("week_start_date") >= F.lit(history_start)).groupBy("sku", "week_start_date").agg(
+    recent = train.groupBy("sku", "week_start_date").agg(
         F.coalesce(F.sum(F.col("qty_demanded").cast("bigint")), F.lit(0)).alias("_d")
     )
-    grid = skus.select("sku", _mondays(history_start, history_weeks).alias("week_start_date"))
+    grid = skus.select("sku", _mondays(YEAR_START, history_weeks).alias("week_start_date"))
     filled = grid.join(recent, ["sku", "week_start_date"], "left").fillna(0, subset=["_d"])
-    level = filled.groupBy("sku").agg(F.percentile(F.col("_d").cast("double"), 0.5).alias("forecast"))
+    age = F.datediff(F.lit(split), F.col("week_start_date")) / 7 - 1
+    weight = F.ceil(F.lit(1000.0) * F.pow(F.lit(0.5), age / half_life))
+    level = filled.withColumn("_w", weight).groupBy("sku").agg(F.percentile(F.col("_d").cast("double"), 0.5, F.col("_w")).alias("forecast"))
     return level.select("sku", _mondays(split, test_weeks).alias("week_start_date"),
                         F.greatest(F.col("forecast"), F.lit(0.0)).alias("forecast"))
 
@@ -222,7 +231,7 @@ def _centres(assigned: DataFrame, previous: list[list[float]]) -> list[list[floa
     return out
 
 
-def sku_demand_segments(sales: DataFrame, k: int = 6, seed: int = 5, max_rounds: int = 200) -> DataFrame:
+def sku_demand_segments(sales: DataFrame, k: int = 6, seed: int = 5) -> DataFrame:
     """Six segments of SKUs by the shape of their weekly demand: k-means on
     the normalised 52-week profiles, refined with Lloyd rounds until no SKU
     changes segment, so every SKU sits with its nearest mean and every mean
@@ -232,20 +241,19 @@ def sku_demand_segments(sales: DataFrame, k: int = 6, seed: int = 5, max_rounds:
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features").fit(vec)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     assigned = _assign(profiles, centres)
-    for _ in range(max_rounds):
+    moved = 1
+    while moved:
         centres = _centres(assigned, centres)
         nxt = _assign(profiles, centres)
-        moved = nxt.alias("n").join(assigned.alias("o"), "sku").where(F.col("n.segment") != F.col("o.segment")).count()
+        same = F.col("n.sku").eqNullSafe(F.col("o.sku"))
+        moved = nxt.alias("n").join(assigned.alias("o"), same).where(F.col("n.segment") != F.col("o.segment")).count()
         assigned = nxt
-        if moved == 0:
-            break
     return assigned.select("sku", F.col("segment").cast("int"), "distance")
 
 
 # Safety-factor tuning ------------------------------------------------------
 
 CANDIDATE_FACTORS = (0.0, 0.5, 0.84, 1.0, 1.28, 1.65, 2.05, 2.33, 3.0)
-MAX_COVER_WEEKS = 12
 
 
 def reorder_policy_tuning(sales: DataFrame, purchase_orders: DataFrame, target: float = 0.95,
@@ -273,19 +281,21 @@ def reorder_policy_tuning(sales: DataFrame, purchase_orders: DataFrame, target:
         F.coalesce(sample_stddev(F.col("_n"), F.col("_s"), F.col("_ss")), F.lit(0.0)).alias("demand_stddev"),
         (F.col("_lt") / 7).alias("lead_time_weeks"),
     ).where(F.col("lead_time_weeks").isNotNull())
-    w = Window.partitionBy("sku").orderBy("week_start_date")
-    ahead = {h: F.sum("_d").over(w.rowsBetween(0, h - 1)) for h in range(1, MAX_COVER_WEEKS + 1)}
-    j = weekly.join(params, "sku")
-    h = F.least(F.greatest(F.ceil("lead_time_weeks"), F.lit(1)), F.lit(MAX_COVER_WEEKS)).cast("int")
-    lead_demand = F.lit(None).cast("double")
-    for k in range(MAX_COVER_WEEKS, 0, -1):
-        lead_demand = F.when(h == k, ahead[k].cast("double")).otherwise(lead_demand)
-    # Every SKU has all weeks of the grid, so the h weeks from a week are
-    # all there exactly when that many weeks remain in the year.
-    last = YEAR_START + dt.timedelta(weeks=WEEKS - 1)
-    full = (F.datediff(F.lit(last), F.col("week_start_date")) / 7 + 1) >= h
-    windows = j.select("sku", "avg_weekly_demand", "demand_stddev", "lead_time_weeks",
-                       lead_demand.alias("_need"), full.alias("_full")).where("_full")
+    # Demand up to and including each week of the year, so that of any run of
+    # weeks is one difference. A lead time over a year is tried on the whole year.
+    w = Window.partitionBy("sku").orderBy("week_start_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    upto = weekly.withColumn("_upto", F.sum("_d").over(w)).groupBy("sku").agg(
+        F.array_sort(F.collect_list(F.struct("week_start_date", "_upto"))).alias("_weeks")
+    )
+    h = F.least(F.greatest(F.ceil("lead_time_weeks"), F.lit(1)), F.lit(WEEKS)).cast("int")
+    starts = F.sequence(F.lit(1), F.lit(WEEKS) - h + 1)
+    windows = upto.join(params, "sku").withColumn("_h", h).select(
+        "sku", "avg_weekly_demand", "demand_stddev", "lead_time_weeks", "_weeks", "_h", F.explode(starts).alias("_i")
+    ).select(
+        "sku", "avg_weekly_demand", "demand_stddev", "lead_time_weeks",
+        (F.expr("_weeks[_i + _h - 2]._upto") - F.when(F.col("_i") > 1, F.expr("_weeks[greatest(_i - 2, 0)]._upto")).otherwise(F.lit(0)))
+        .cast("double").alias("_need"),
+    )
     base = F.col("avg_weekly_demand") * F.col("lead_time_weeks")
     spread = F.col("demand_stddev") * F.sqrt(F.greatest(F.col("lead_time_weeks"), F.lit(1.0)))
     tried = windows.select("*", F.explode(F.array(*[F.lit(float(z)) for z in factors])).alias("safety_factor"))

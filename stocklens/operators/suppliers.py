@@ -9,6 +9,7 @@ supplier serves a large share of all orders.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -195,18 +196,24 @@ def lead_time_percentiles(purchase_orders: DataFrame) -> DataFrame:
     return cum.groupBy("supplier_id").agg(*aggs)
 
 
-def approx_lead_time_quantiles(purchase_orders: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_lead_time_quantiles(purchase_orders: DataFrame) -> DataFrame:
     """Estimated median, 90th and 99th percentile of actual lead time per
-    supplier id from a mergeable quantile sketch (rank error about
-    1 / ``accuracy``)."""
-    lt = F.col("actual_lead_time_days")
-    g = purchase_orders.where(lt.isNotNull()).groupBy("supplier_id").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.percentile_approx(lt, [0.5, 0.9, 0.99], accuracy).alias("_q"),
+    supplier id: the observed value whose rank (number of values up to it) is
+    nearest to the wanted one, the smaller of two as near. Lead times are
+    whole days, so a count per supplier and day is all that is gathered."""
+    days = purchase_orders.where("actual_lead_time_days IS NOT NULL").groupBy("supplier_id", "actual_lead_time_days").agg(
+        F.count(F.lit(1)).alias("_c")
     )
-    return g.select(
-        "supplier_id", "orders",
-        *[F.col("_q")[i].cast("int").alias(name) for i, (name, _) in enumerate(QUANTILES)],
+    of_supplier = Window.partitionBy("supplier_id")
+    ranked = days.withColumn("_n", F.sum("_c").over(of_supplier)).withColumn(
+        "_r", F.sum("_c").over(of_supplier.orderBy("actual_lead_time_days").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    return ranked.groupBy("supplier_id").agg(
+        F.max("_n").alias("orders"),
+        *[
+            F.min(F.struct(F.abs(F.col("_r") * 100 - F.col("_n") * q), F.col("actual_lead_time_days").alias("v")))["v"].cast("int").alias(name)
+            for name, q in QUANTILES
+        ],
     )
 
 
@@ -395,10 +402,17 @@ SUPPLIER_RELIABILITY_CURRENT_SQL = SUPPLIER_RELIABILITY_SQL.replace(
 )
 
 
-# Lags beyond this many orders weigh less than 0.7**120 (below 1e-18) and
-# vanish in double precision; rows are cut into blocks of BLOCK orders.
-EWMA_LAGS = 120
-EWMA_BLOCK = 1024
+# A weight below this vanishes in double precision.
+LEAST_WEIGHT = 1e-18
+# Weights are scaled up within a block of orders; the scale stays under this.
+LARGEST_SCALE = 1e200
+
+
+def smoothing_block(alpha: float) -> tuple[int, int]:
+    """Orders after which a weight vanishes, and orders in a block."""
+    per_order = -math.log(1.0 - alpha)
+    lags = math.ceil(-math.log(LEAST_WEIGHT) / per_order)
+    return lags, max(lags, int(math.log(LARGEST_SCALE) / per_order))
 
 
 def supplier_lead_time_ewma(purchase_orders: DataFrame, alpha: float = 0.3) -> DataFrame:
@@ -407,39 +421,38 @@ def supplier_lead_time_ewma(purchase_orders: DataFrame, alpha: float = 0.3) -> D
     s1 = a1 and sk = alpha * ak + (1 - alpha) * s(k-1).
 
     Unrolled, sk = alpha * sum of (1-alpha)**(k-i) * ai over earlier orders
-    plus (1-alpha)**k * a1. Weights beyond ``EWMA_LAGS`` orders are below
-    double precision, so each order needs only its last ``EWMA_LAGS`` - 1
-    predecessors. Orders are numbered per supplier without gathering a
-    supplier in one task, cut into blocks, and each block also receives
-    the tail of the block before it, so a window bounded in rows and
-    partitioned by (supplier, block) computes every value.
+    plus (1-alpha)**k * a1. Orders are numbered per supplier without gathering
+    a supplier in one task and cut into blocks. Each block also receives the
+    orders before it whose weight does not vanish in double precision, so a
+    running sum within (supplier, block) computes every value.
     """
+    if not 0 < alpha < 1:
+        raise ValueError("alpha must lie between 0 and 1")
     decay = 1.0 - alpha
+    halo, size = smoothing_block(alpha)
     cur = current_versions(purchase_orders, "po_id").where(
         F.col("supplier_id").isNotNull() & F.col("actual_lead_time_days").isNotNull()
     ).select("supplier_id", "po_id", "order_date", "actual_lead_time_days")
     from stocklens.functions.ordering import positions_within
 
     pos = positions_within(cur, ["supplier_id"], SortKey("order_date"), [SortKey("po_id")])
-    halo = EWMA_LAGS - 1
-    block = F.call_function("div", F.col("_pos") - 1, F.lit(EWMA_BLOCK))
+    block = F.call_function("div", F.col("_pos") - 1, F.lit(size))
     own = pos.withColumn("_block", block).withColumn("_halo", F.lit(False))
-    tail = own.where((F.col("_pos") - 1) % EWMA_BLOCK >= EWMA_BLOCK - halo).withColumn(
+    tail = own.where((F.col("_pos") - 1) % size >= size - halo).withColumn(
         "_block", F.col("_block") + 1
     ).withColumn("_halo", F.lit(True))
     rows = own.unionByName(tail)
-    rel = (F.col("_pos") - F.col("_block") * EWMA_BLOCK).cast("double")
+    rel = (F.col("_pos") - F.col("_block") * size).cast("double")
     w = (
         Window.partitionBy("supplier_id", "_block").orderBy("_pos")
-        .rowsBetween(-halo, Window.currentRow)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     weighted = F.sum(F.col("actual_lead_time_days") * F.pow(F.lit(decay), -rel)).over(w)
     first = pos.where(F.col("_pos") == 1).select("supplier_id", F.col("actual_lead_time_days").alias("_first"))
     out = rows.withColumn("_acc", weighted * F.pow(F.lit(decay), rel) * F.lit(alpha)).where(~F.col("_halo"))
     out = out.join(first, "supplier_id").withColumn(
         "smoothed_days",
-        F.col("_acc") + F.when(F.col("_pos") <= EWMA_LAGS, F.pow(F.lit(decay), F.col("_pos")) * F.col("_first"))
-        .otherwise(F.lit(0.0)),
+        F.col("_acc") + F.pow(F.lit(decay), F.col("_pos")) * F.col("_first"),
     )
     return out.select("supplier_id", "po_id", "order_date", "actual_lead_time_days", "smoothed_days")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,8 +58,9 @@ def publish(tables: dict[str, DataFrame], store: str) -> DataFrame:
     """Replace the six tables under ``store`` with ``tables``, parents first,
     only when no declared rule is broken; otherwise change nothing.
 
-    Candidates are staged in full before anything is replaced, so a failed
-    write cannot leave a partly replaced set.
+    Every publication is a new folder. It counts from when its name is added
+    to the list of publications, after all six tables are written, so readers
+    (``published_tables``) see all old tables or all new ones.
     """
     violations = validation.constraint_violations(tables).count()
     passed = violations == 0
@@ -66,18 +69,22 @@ def publish(tables: dict[str, DataFrame], store: str) -> DataFrame:
         for t in TABLE_NAMES
     ])
     if passed:
-        staging = f"{store}/_staging"
-        staged = {t: write_table(tables[t], f"{staging}/{t}") for t in TABLE_NAMES}
-        for t in TABLE_NAMES:
-            staged[t].write.mode("overwrite").parquet(f"{store}/{t}.parquet")
+        version = uuid.uuid4().hex
+        written = {t: write_table(tables[t], f"{store}/{version}/{t}.parquet") for t in TABLE_NAMES}
+        listed = written["products"].sparkSession.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("published_at"))
+        listed.write.mode("append").parquet(f"{store}/publications")
         counts = _union([
-            tables[t].sparkSession.read.parquet(f"{staging}/{t}").agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(t).alias("table_name"), "rows")
-            for t in TABLE_NAMES
+            written[t].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows") for t in TABLE_NAMES
         ])
     return counts.withColumn("published", F.lit(passed))
 
 
+def published_tables(spark: SparkSession, store: str) -> dict[str, DataFrame]:
+    """The six tables of the latest publication under ``store``."""
+    latest = spark.read.parquet(f"{store}/publications").agg(F.max_by("version", "published_at")).first()[0]
+    return {t: spark.read.parquet(f"{store}/{latest}/{t}.parquet") for t in TABLE_NAMES}
+
+
 def publish_validated_tables(spark: SparkSession, root: str) -> DataFrame:
     """Publish the typed tables under ``root`` to the shared store when they
     pass every rule."""

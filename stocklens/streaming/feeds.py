@@ -26,21 +26,26 @@ from stocklens.functions.versions import merge_batch
 from stocklens.sources.tables import apply_declared_types, ddl
 
 
-def read_feed(spark: SparkSession, source: str, table: str, files_per_trigger: int = 1) -> DataFrame:
-    """The feed folder ``source`` of ``table`` as a typed stream, oldest
-    files first."""
-    raw = (
-        spark.readStream.schema(ddl(table))
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(source)
-    )
-    return apply_declared_types(raw, table)
+def read_feed(spark: SparkSession, source: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The feed folder ``source`` of ``table`` as a typed stream.
+
+    All files that have arrived form one micro-batch, so their order within
+    it does not matter. ``files_per_trigger`` cuts batches smaller, oldest
+    files first; that is only right for feeds whose files are each complete
+    up to a load time.
+    """
+    reader = spark.readStream.schema(ddl(table))
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return apply_declared_types(reader.parquet(source), table)
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -86,6 +91,9 @@ def _run(stream: DataFrame, checkpoint: str, handler, mode: str = "update") -> N
         .start()
     )
     query.awaitTermination()
+    dropped = sum(op.numRowsDroppedByWatermark for p in query.recentProgress for op in p.stateOperators)
+    if dropped:
+        raise RuntimeError(f"{dropped} rows came after later ones had closed their time and were not counted")
 
 
 def merge_current(stream: DataFrame, key: str, target: str, checkpoint: str,

@@ -12,7 +12,7 @@ from stocklens.plans import analyses
 from stocklens.sources.tables import ddl
 
 
-def _loop(rows):
+def _loop(rows, alpha=0.3):
     out = {}
     by = {}
     for r in rows:
@@ -22,14 +22,15 @@ def _loop(rows):
         s = None
         for r in rs:
             a = r["actual_lead_time_days"]
-            s = a if s is None else 0.3 * a + 0.7 * s
+            s = a if s is None else alpha * a + (1 - alpha) * s
             out[r["po_id"]] = s
     return out
 
 
-def test_matches_loop_across_blocks(spark, monkeypatch):
-    # Small blocks force many blocks and halos per supplier.
-    monkeypatch.setattr(suppliers, "EWMA_BLOCK", 256)
+@pytest.mark.parametrize("alpha", [0.05, 0.3, 0.6, 0.99])
+def test_matches_loop_across_blocks(spark, monkeypatch, alpha):
+    # Blocks no longer than the weights reach force many of them per supplier.
+    monkeypatch.setattr(suppliers, "LARGEST_SCALE", 1e10)
     rnd = random.Random(3)
     rows = []
     start = dt.date(2024, 1, 1)
@@ -39,9 +40,9 @@ def test_matches_loop_across_blocks(spark, monkeypatch):
         day = start + dt.timedelta(days=rnd.randrange(0, 30))
         rows.append((po, "SKU1", sid, day, 10, rnd.randrange(-3, 40), None, 5, ts))
     df = spark.createDataFrame(rows, ddl("purchase_orders"))
-    got = {r.po_id: r.smoothed_days for r in suppliers.supplier_lead_time_ewma(df).collect()}
+    got = {r.po_id: r.smoothed_days for r in suppliers.supplier_lead_time_ewma(df, alpha).collect()}
     want = _loop([dict(zip(["po_id", "sku", "supplier_id", "order_date", "p", "actual_lead_time_days"], r[:6]))
-                  for r in rows])
+                  for r in rows], alpha)
     assert got.keys() == want.keys()
     for k in want:
         assert got[k] == pytest.approx(want[k], rel=1e-9, abs=1e-9)
