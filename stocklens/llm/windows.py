@@ -153,7 +153,8 @@ def repeated_spans(documents: DataFrame, units: Callable[[bytes], np.ndarray], l
     (least doc_id, then least start).
     """
     found = stored(text_rows(documents).mapInArrow(per_batch(_span_columns(units, length, core), SPAN_SCHEMA), ddl(SPAN_SCHEMA)), "spans")
-    cores = found.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+    # Stored, so that the join can split a core that holds a large share of all spans.
+    cores = stored(found.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core"), "cores")
     found = stored(found.join(cores, "core"), "repeated-spans")
     place = F.struct("doc_id", "start", "row", "windows", "ahead")
     return found, stored(found.groupBy("core", "span").agg(F.count("*").alias("copies"), F.min(place).alias("first")), "distinct-spans")
@@ -191,7 +192,7 @@ def repeated_windows(documents: DataFrame, parting: DataFrame, units: Callable[[
     """(doc_id, row, start, end) of the single windows in ``parting`` spans
     that occur more than once; with ``keep_first``, without the first."""
     single = stored(with_texts(documents, parting).mapInArrow(per_batch(_window_columns(units, length), WINDOW_SCHEMA), ddl(WINDOW_SCHEMA)), "windows")
-    again = single.groupBy("core", "window").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    again = stored(single.groupBy("core", "window").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1"), "repeated-windows")
     return (
         single.join(again, ["core", "window"])
         .where(F.struct(F.col("doc_id"), F.col("start")) > F.col("first") if keep_first else F.col("copies") == 1)
