@@ -15,7 +15,7 @@ from math import comb, log2
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocklens.llm.components import components
@@ -117,8 +117,9 @@ def close_links(different: DataFrame, distance: int, crowd: int) -> DataFrame:
     if many.isEmpty():
         return links
     around = many.repartition("fingerprint").mapInArrow(per_batch(between(distance), VALUES), ddl(VALUES))
-    least = around.groupBy("value").agg(F.min("fingerprint").alias("b"), F.max("fingerprint").alias("most")).where("b < most").select("value", "b")
-    met = around.join(least, "value").where(F.col("fingerprint") > F.col("b")).select(F.col("fingerprint").alias("a"), "b")
+    # No more fingerprints lie around a value than values around a fingerprint.
+    least = F.min("fingerprint").over(Window.partitionBy("value"))
+    met = around.select(F.col("fingerprint").alias("a"), least.alias("b")).where("a > b")
     return links.unionByName(met.where(differing("a", "b") <= distance).distinct())
 
 
