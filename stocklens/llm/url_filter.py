@@ -108,7 +108,9 @@ def judge_addresses(pages: DataFrame, rules: dict[str, str], blocked_words: tupl
     to ``allow`` or ``block``. A rule fits its host and all subdomains; the
     longest that fits wins. Where none does, ``rule`` is null and the words of
     host and path decide: ``score`` is the log odds of naive Bayes, and those
-    over zero are blocked. A null address, or one without ``://``, has an
+    over zero are blocked. How often a blocked word occurs doesn't change what
+    it says; where one is common on ordinary pages, leave it out of
+    ``blocked_words`` or add a rule. A null address, or one without ``://``, has an
     empty host and path and is allowed unless a rule says otherwise.
     """
     host, path = address_parts("url")
@@ -130,8 +132,9 @@ def judge_addresses(pages: DataFrame, rules: dict[str, str], blocked_words: tupl
     tokens = words.select("name", F.explode("words").alias("word"))
     tokens = tokens.join(ordinary, tokens["word"] == ordinary["seen"], "left")
     in_topic, in_lexicon = F.col("word").isin(*blocked_words), F.col("word").isin(*blocked_words, *COMMON_WORDS)
-    # An address doesn't vouch for its own words: it isn't counted.
-    others = F.greatest(F.coalesce("n", F.lit(0)) - in_lexicon.cast("int") - 1, F.lit(0))
+    # An address doesn't vouch for its own words: it isn't counted. Addresses with a topic word may
+    # be blocked ones, however many there are, so they don't make that word an ordinary one.
+    others = F.when(in_topic, 0).otherwise(F.greatest(F.coalesce("n", F.lit(0)) - in_lexicon.cast("int") - 1, F.lit(0)))
     common = (others + UNSEEN) / (total + UNSEEN * different)
     # Blocked addresses hold ordinary words as well.
     blocked = TOPIC_SHARE * in_topic.cast("double") / max(1, len(blocked_words)) + (1 - TOPIC_SHARE) * common

@@ -212,6 +212,15 @@ def test_address_rules_and_words(spark):
         assert (r.host, r.path, r.rule, r.verdict) == list(urls.values())[r.page_id]
 
 
+@pytest.mark.parametrize("hosts", [1, 7, 300])
+def test_frequent_blocked_words_still_count(spark, hosts):
+    rng = random.Random(7)
+    slug = lambda: "-".join("".join(rng.choices("hklmrtuvy", k=6)) for _ in range(3))
+    pages = [(i, f"http://www.{'qz' * (i % hosts + 1)}.org/{'garden' if i % 3 else 'casino'}/{slug()}") for i in range(900)]
+    got = judge_addresses(spark.createDataFrame(pages, "page_id long, url string"), {}).collect()
+    assert {r.page_id for r in got if r.verdict == "block"} == set(range(0, 900, 3))
+
+
 def test_splitting_names():
     scores = {(0, 3): -5.0, (3, 6): -5.0, (0, 6): -12.0}
     assert best_split("catdog", scores) == ["cat", "dog"]
