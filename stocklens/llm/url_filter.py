@@ -28,8 +28,7 @@ BLOCKED_WORDS = (
 )
 #: Words that names of any kind of site are made of, by which longer names are split too.
 COMMON_WORDS = ("blog", "book", "city", "data", "docs", "forum", "help", "home", "info", "lab", "library", "mail", "media", "museum", "net", "news", "online", "school", "science", "shop", "store", "travel", "web", "wiki", "world")
-#: Longest name of a host that is split; longer ones aren't valid in host names.
-LONGEST_NAME = 63
+#: Longest word that is looked for in a name.
 LONGEST_WORD = 20
 #: Count that an unseen word has, share of addresses expected to be blocked, and share of topic words in those.
 UNSEEN, BLOCKED_SHARE, TOPIC_SHARE = 0.1, 0.2, 0.2
@@ -87,7 +86,7 @@ def split_names(names: DataFrame, counts: DataFrame, total: float) -> DataFrame:
     """(name, words) for each of ``names``, by the word frequencies in ``counts``."""
     spans = F.expr(f"""flatten(transform(sequence(1, length(name)), i ->
         transform(sequence(1, least({LONGEST_WORD}, length(name) - i + 1)), n -> struct(i AS start, n AS size, substring(name, i, n) AS word))))""")
-    inside = names.where(f"length(name) <= {LONGEST_NAME}").select("name", F.explode(spans).alias("span")).select("name", "span.*")
+    inside = names.select("name", F.explode(spans).alias("span")).select("name", "span.*")
     # A name doesn't vouch for itself: as a whole it needs to be seen elsewhere too.
     known = inside.join(counts, "word").withColumn("n", F.col("n") - (F.col("word") == F.col("name")).cast("int")).where("n > 0").select("name", F.struct("start", "size", F.col("n").cast("double").alias("n")).alias("found"))
     found = names.join(known.groupBy("name").agg(F.collect_list("found").alias("found")), "name", "left")

@@ -200,6 +200,7 @@ def test_address_rules_and_words(spark):
         "https://x.net/es/1#a/b": ("x.net", "/es/1", "net/es/", "block"),
         "https://x.net?a=/es/": ("x.net", "", None, "allow"),
         "https://freecasinobonus.org/a": ("freecasinobonus.org", "/a", None, "block"),
+        "https://qzk.org/freecasinobonuspokerslotsjackpotgamblinglotterypharmacypaydayloans": ("qzk.org", "/freecasinobonuspokerslotsjackpotgamblinglotterypharmacypaydayloans", None, "block"),
         "ftp://cityscience.museum/://x": ("cityscience.museum", "/://x", None, "allow"),
         "no address": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
