@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,14 +27,18 @@ TOKEN = re.compile(
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Tags whose content is never main text.
-ASIDE = frozenset("nav header footer aside form button menu dialog head".split())
+ASIDE = frozenset("nav header footer aside button menu dialog head".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Tags that hold the main text where a page has them.
 MAIN = frozenset(["article", "main"])
-#: Words in a class, id or role that mark what isn't main text.
+#: Words in a class, id or role that mark what isn't main text, unless most of the text is there.
 MARKS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])",
     re.IGNORECASE,
 )
+HEADER = re.compile(r"(?:^|(?<=[\s_-]))header(?=$|[\s_-])", re.IGNORECASE)
+#: Readers' comments, which are often longer than the text they are about.
+COMMENTS = re.compile(r"(?:^|\s)(?:disqus\S*|comments?(?:[_-](?:area|body|container|content|list|section|thread|wrapper))?)(?=$|\s)", re.IGNORECASE)
 NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 #: Small words of running text in English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -49,18 +54,36 @@ MANY_LINKS = 0.33
 TEXT, UNSURE, OTHER = 1, 0, -1
 
 
-def blocks(html: str) -> list[tuple[str, int, bool, bool]]:
-    """(text, characters in links, set aside, in a main part) of each block."""
-    out: list[tuple[str, int, bool, bool]] = []
-    open_tags: list[tuple[str, bool]] = []
+class Block(NamedTuple):
+    text: str
+    link_chars: int
+    aside: bool
+    main: bool
+    #: Number of the innermost marked element around it.
+    mark: int
+
+
+class Mark(NamedTuple):
+    """An element whose tag or name says that it isn't main text."""
+
+    around: int
+    comments: bool
+
+
+def blocks(html: str) -> tuple[list[Block], list[Mark], set[int]]:
+    """The blocks of a page, its marked elements, and the numbers of those with
+    a main part or a main heading directly inside. Element 0 is the page."""
+    out: list[Block] = []
+    marks, leading = [Mark(0, False)], set()
+    open_tags: list[tuple[str, bool, int]] = []
     parts: list[str] = []
-    links = link_chars = aside = main = at = 0
+    links = link_chars = aside = main = at = mark = 0
 
     def end() -> None:
         nonlocal link_chars
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            out.append((text, link_chars, aside > 0, main > 0))
+            out.append(Block(text, link_chars, aside > 0, main > 0, mark))
         parts.clear()
         link_chars = 0
 
@@ -88,14 +111,21 @@ def blocks(html: str) -> list[tuple[str, int, bool, bool]]:
         if not closing:
             named = " ".join("".join(filter(None, m)) for m in NAMED.findall(token[4])) if token[4] else ""
             # The heading of an article is part of it.
-            off = (tag in ASIDE and not (tag == "header" and main)) or (tag not in ("html", "body") and bool(MARKS.search(named)))
-            open_tags.append((tag, off))
+            if main or tag in HEADINGS:
+                named = HEADER.sub("", named)
+            off = tag in ASIDE and not (tag == "header" and main)
+            open_tags.append((tag, off, mark))
             aside += off
+            if tag == "form" or (tag not in ("html", "body") and MARKS.search(named)):
+                marks.append(Mark(mark, marks[mark].comments or bool(COMMENTS.search(named))))
+                mark = len(marks) - 1
+            if tag in MAIN or tag == "h1":
+                leading.add(mark)
             main += tag in MAIN
-        elif any(tag == name for name, _ in open_tags):
+        elif any(tag == name for name, *_ in open_tags):
             # Tags that were left open end with the one around them.
             while True:
-                name, off = open_tags.pop()
+                name, off, mark = open_tags.pop()
                 aside -= off
                 main -= name in MAIN
                 if name == tag:
@@ -103,14 +133,60 @@ def blocks(html: str) -> list[tuple[str, int, bool, bool]]:
             links = 0
     add(html[at:])
     end()
+    return out, marks, leading
+
+
+def small_words(text: str) -> float:
+    """Share of stop words among the words of a text."""
+    words = text.lower().split()
+    return sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
+
+
+def running_chars(block: Block) -> int:
+    """Length of a block of running text, 0 for any other."""
+    text, link_chars, aside, *_ = block
+    runs = not aside and link_chars <= MANY_LINKS * len(text) and len(text) >= SHORT and small_words(text) >= SOME_STOP_WORDS
+    return len(text) if runs else 0
+
+
+def set_aside(found: list[Block], marks: list[Mark], leading: set[int]) -> list[bool]:
+    """Whether each marked element is left out.
+
+    A name such as ``has-sidebar`` or ``comments-open`` may be that of the
+    whole page or of the article. So an element stays in if it has more running
+    text than all that is outside marked elements, or is outside those that
+    stay in. Comments do only if there is no other text.
+    """
+    direct, in_main = [0] * len(marks), [0] * len(marks)
+    for b in found:
+        direct[b.mark] += running_chars(b)
+        in_main[b.mark] += len(b.text) * (b.main and not b.aside)
+    inside, main_inside, leads = direct[:], in_main[:], [i in leading for i in range(len(marks))]
+    for i in range(len(marks) - 1, 0, -1):
+        around = marks[i].around
+        inside[around] += inside[i]
+        main_inside[around] += main_inside[i]
+        leads[around] |= leads[i]
+    out = [False] + [True] * (len(marks) - 1)
+    free, free_main = direct[0], in_main[0]
+    # Larger ones first, so each comes after those around it.
+    for i in sorted(range(1, len(marks)), key=lambda i: (marks[i].comments, -inside[i], -main_inside[i], i)):
+        if out[marks[i].around]:
+            continue
+        # A few lines can be a notice; with a main part or heading they are a short article.
+        enough = inside[i] >= LONG or (leads[i] and (inside[i] or main_inside[i]))
+        # An article outside is only outweighed by much more text.
+        rest = max(free, 3 * free_main)
+        if enough and (not rest if marks[i].comments else inside[i] > rest or main_inside[i] > rest):
+            out[i] = False
+            free, free_main = free + direct[i], free_main + in_main[i]
     return out
 
 
 def first_pass(text: str, link_chars: int, aside: bool, main: bool) -> int:
     if aside or link_chars > MANY_LINKS * len(text):
         return OTHER
-    words = text.lower().split()
-    small = sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
+    small = small_words(text)
     if len(text) >= SHORT and small >= (SOME_STOP_WORDS if main or len(text) >= LONG else MANY_STOP_WORDS):
         return TEXT
     return UNSURE if main or len(text) < LONG else OTHER
@@ -118,10 +194,12 @@ def first_pass(text: str, link_chars: int, aside: bool, main: bool) -> int:
 
 def main_text(html: str) -> str:
     """The main text of one page, a line for each block."""
-    found = blocks(html)
-    if any(main and not aside for *_, aside, main in found):
-        found = [(text, link_chars, aside or not main, main) for text, link_chars, aside, main in found]
-    sides = [first_pass(*b) for b in found]
+    found, marks, leading = blocks(html)
+    left_out = set_aside(found, marks, leading)
+    found = [b._replace(aside=b.aside or left_out[b.mark]) for b in found]
+    if any(b.main and not b.aside for b in found):
+        found = [b._replace(aside=b.aside or not b.main) for b in found]
+    sides = [first_pass(*b[:4]) for b in found]
     before, after, last = [], [], None
     for i, side in enumerate(sides):
         last = i if side != UNSURE else last
@@ -132,7 +210,7 @@ def main_text(html: str) -> str:
         after.append(last)
     after.reverse()
     out = []
-    for i, (text, _, _, main) in enumerate(found):
+    for i, (text, _, _, main, _) in enumerate(found):
         side = sides[i]
         if side == UNSURE:
             # Part of a marked main text unless decided otherwise; else what both neighbours are, or the nearer one.

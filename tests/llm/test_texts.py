@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from stocklens.llm.main_text import extract_main_text
+from stocklens.llm.main_text import extract_main_text, main_text
 from stocklens.llm.packing import best_fit, fewest, pack_documents
 from stocklens.llm.quality import judge_quality
 from stocklens.llm.token_counts import END, LAST, Automaton, count_tokens
@@ -191,6 +191,16 @@ def test_main_text(spark):
     assert set(got) == set(range(8))
 
 
+@pytest.mark.parametrize("name", ["site has-sidebar", "page-with-header", "post comments-open", "hentry category-social"])
+@pytest.mark.parametrize("tag", ["div", "article", "main", "form"])
+def test_main_text_in_elements_with_misleading_names(name, tag):
+    story = f"<h1 class='entry-header'>Title</h1><p>{PROSE}</p><p>Short one.</p><p>{PROSE}</p>"
+    around = f"<div class='sidebar'><p>{PROSE}</p></div>{{}}<div id='comments'>{f'<p>{PROSE}</p>' * 9}</div>"
+    want = "\n".join(["Title", PROSE.replace("&amp;", "&"), "Short one.", PROSE.replace("&amp;", "&")])
+    assert main_text(PAGE.format(around.format(f"<{tag} class='{name}'>{story}</{tag}>"))) == want
+    assert main_text(PAGE.format(f"<div class='{name}'>{around.format(f'<{tag}>{story}</{tag}>')}</div>")) == want
+
+
 def test_address_rules_and_words(spark):
     rules = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block"}
     urls = {
