@@ -198,7 +198,12 @@ def main_text(html: str) -> str:
     left_out = set_aside(found, marks, leading)
     found = [b._replace(aside=b.aside or left_out[b.mark]) for b in found]
     if any(b.main and not b.aside for b in found):
-        found = [b._replace(aside=b.aside or not b.main) for b in found]
+        # Teasers can be articles too: the marked parts are the main text only if most running text is there.
+        running = [running_chars(b) for b in found]
+        if 2 * sum(n for n, b in zip(running, found, strict=True) if b.main) >= sum(running):
+            found = [b._replace(aside=b.aside or not b.main) for b in found]
+        else:
+            found = [b._replace(main=False) for b in found]
     sides = [first_pass(*b[:4]) for b in found]
     before, after, last = [], [], None
     for i, side in enumerate(sides):

@@ -201,6 +201,14 @@ def test_main_text_in_elements_with_misleading_names(name, tag):
     assert main_text(PAGE.format(f"<div class='{name}'>{around.format(f'<{tag}>{story}</{tag}>')}</div>")) == want
 
 
+def test_main_text_beside_teasers_that_are_articles():
+    cards = "".join(f"<article><h2><a href=/{i}>More to read</a></h2><a href=/{i}>See all</a></article>" for i in range(5))
+    story = f"<div><h1>Title</h1>{f'<p>{PROSE}</p>' * 4}</div>"
+    want = "\n".join(["Title", *[PROSE.replace("&amp;", "&")] * 4])
+    assert main_text(PAGE.format(story + cards)) == want
+    assert main_text(PAGE.format(story + f"<article><p>{PROSE}</p></article>")) == want + "\n" + PROSE.replace("&amp;", "&")
+
+
 def test_address_rules_and_words(spark):
     rules = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block"}
     urls = {
