@@ -3,7 +3,8 @@
 A page is cut into blocks at its block-level tags. The first pass decides the
 clear ones: parts that a page marks as navigation, adverts and the like, and
 blocks made of links, are not text; long blocks with the small words that
-running text is full of are. Short blocks say little by themselves. In the
+running text is full of are. So is what a page marks as its article, where only
+blocks made of links are in doubt. Short blocks say little by themselves. In the
 second pass they take the side of their nearest decided neighbours.
 """
 
@@ -184,12 +185,15 @@ def set_aside(found: list[Block], marks: list[Mark], leading: set[int]) -> list[
 
 
 def first_pass(text: str, link_chars: int, aside: bool, main: bool) -> int:
-    if aside or link_chars > MANY_LINKS * len(text):
+    linked = link_chars > MANY_LINKS * len(text)
+    if aside or (linked and not main):
         return OTHER
+    if main:
+        return UNSURE if linked else TEXT
     small = small_words(text)
-    if len(text) >= SHORT and small >= (SOME_STOP_WORDS if main or len(text) >= LONG else MANY_STOP_WORDS):
+    if len(text) >= SHORT and small >= (SOME_STOP_WORDS if len(text) >= LONG else MANY_STOP_WORDS):
         return TEXT
-    return UNSURE if main or len(text) < LONG else OTHER
+    return UNSURE if len(text) < LONG else OTHER
 
 
 def main_text(html: str) -> str:
@@ -218,9 +222,13 @@ def main_text(html: str) -> str:
     for i, (text, _, _, main, _) in enumerate(found):
         side = sides[i]
         if side == UNSURE:
-            # Part of a marked main text unless decided otherwise; else what both neighbours are, or the nearer one.
-            near = [(abs(i - j), -sides[j]) for j in (before[i], after[i]) if j is not None]
-            side = TEXT if main else -min(near)[1] if near else OTHER
+            near = [j for j in (after[i], before[i]) if j is not None and (found[j].main or not main)]
+            if main:
+                # Links in a marked main text belong to what follows there, as headings do, or else to what they end.
+                side = sides[near[0]] if near else TEXT
+            else:
+                # What both neighbours are, or the nearer one.
+                side = -min((abs(i - j), -sides[j]) for j in near)[1] if near else OTHER
         if side == TEXT:
             out.append(text)
     return "\n".join(out)

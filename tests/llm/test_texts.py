@@ -209,6 +209,14 @@ def test_main_text_beside_teasers_that_are_articles():
     assert main_text(PAGE.format(story + f"<article><p>{PROSE}</p></article>")) == want + "\n" + PROSE.replace("&amp;", "&")
 
 
+def test_main_text_with_links_in_the_article():
+    prose = PROSE.replace("&amp;", "&")
+    items = "".join(f"<li><a href=/{i}>Source {i}</a></li>" for i in range(4))
+    article = f"<div class=share>Share</div><h2><a href=/x>Title</a></h2><p>{PROSE}</p><p>See <a href=/y>the whole report</a>.</p><ul>{items}</ul><p>{PROSE}</p><ul>{items}</ul>"
+    sources = [f"Source {i}" for i in range(4)]
+    assert main_text(PAGE.format(f"<article>{article}</article>")).split("\n") == ["Title", prose, "See the whole report.", *sources, prose, *sources]
+
+
 def test_address_rules_and_words(spark):
     rules = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block"}
     urls = {
