@@ -4,7 +4,8 @@ A page is cut into blocks at its block-level tags. The first pass decides the
 clear ones: parts that a page marks as navigation, adverts and the like, and
 blocks made of links, are not text; long blocks with the small words that
 running text is full of are. So is what a page marks as its article, where only
-blocks made of links are in doubt. Short blocks say little by themselves. In the
+blocks made of links are in doubt. On pages in languages whose small words
+aren't known, length and links decide. Short blocks say little by themselves. In the
 second pass they take the side of their nearest decided neighbours.
 """
 
@@ -51,6 +52,10 @@ STOP_WORDS = frozenset(
 LONG, SHORT = 200, 70
 MANY_STOP_WORDS, SOME_STOP_WORDS = 0.30, 0.12
 MANY_LINKS = 0.33
+#: Under this share of stop words in its longer blocks, a page is in another language.
+KNOWN_LANGUAGE = 0.20
+#: Characters of scripts that say in one what others say in about three.
+DENSE = re.compile(r"[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af\U00020000-\U0003ffff]")
 
 TEXT, UNSURE, OTHER = 1, 0, -1
 
@@ -143,14 +148,26 @@ def small_words(text: str) -> float:
     return sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
 
 
-def running_chars(block: Block) -> int:
-    """Length of a block of running text, 0 for any other."""
+def size(text: str) -> int:
+    """Length of a text in letters of an alphabet."""
+    return len(text) + 2 * len(DENSE.findall(text))
+
+
+def in_other_language(found: list[Block]) -> bool:
+    """Whether stop words say nothing about a page, as it has hardly any."""
+    long = [(size(b.text), small_words(b.text)) for b in found if not b.aside and b.link_chars <= MANY_LINKS * len(b.text) and size(b.text) >= SHORT]
+    return sum(n * small for n, small in long) < KNOWN_LANGUAGE * sum(n for n, _ in long)
+
+
+def running_chars(block: Block, other_language: bool) -> int:
+    """Size of a block of running text, 0 for any other."""
     text, link_chars, aside, *_ = block
-    runs = not aside and link_chars <= MANY_LINKS * len(text) and len(text) >= SHORT and small_words(text) >= SOME_STOP_WORDS
-    return len(text) if runs else 0
+    if aside or link_chars > MANY_LINKS * len(text) or size(text) < SHORT:
+        return 0
+    return size(text) if other_language or small_words(text) >= SOME_STOP_WORDS else 0
 
 
-def set_aside(found: list[Block], marks: list[Mark], leading: set[int]) -> list[bool]:
+def set_aside(found: list[Block], running: list[int], marks: list[Mark], leading: set[int]) -> list[bool]:
     """Whether each marked element is left out.
 
     A name such as ``has-sidebar`` or ``comments-open`` may be that of the
@@ -159,9 +176,9 @@ def set_aside(found: list[Block], marks: list[Mark], leading: set[int]) -> list[
     stay in. Comments do only if there is no other text.
     """
     direct, in_main = [0] * len(marks), [0] * len(marks)
-    for b in found:
-        direct[b.mark] += running_chars(b)
-        in_main[b.mark] += len(b.text) * (b.main and not b.aside)
+    for b, n in zip(found, running, strict=True):
+        direct[b.mark] += n
+        in_main[b.mark] += size(b.text) * (b.main and not b.aside)
     inside, main_inside, leads = direct[:], in_main[:], [i in leading for i in range(len(marks))]
     for i in range(len(marks) - 1, 0, -1):
         around = marks[i].around
@@ -184,12 +201,14 @@ def set_aside(found: list[Block], marks: list[Mark], leading: set[int]) -> list[
     return out
 
 
-def first_pass(text: str, link_chars: int, aside: bool, main: bool) -> int:
+def first_pass(text: str, link_chars: int, aside: bool, main: bool, other_language: bool) -> int:
     linked = link_chars > MANY_LINKS * len(text)
     if aside or (linked and not main):
         return OTHER
     if main:
         return UNSURE if linked else TEXT
+    if other_language:
+        return TEXT if size(text) >= SHORT else UNSURE
     small = small_words(text)
     if len(text) >= SHORT and small >= (SOME_STOP_WORDS if len(text) >= LONG else MANY_STOP_WORDS):
         return TEXT
@@ -199,16 +218,17 @@ def first_pass(text: str, link_chars: int, aside: bool, main: bool) -> int:
 def main_text(html: str) -> str:
     """The main text of one page, a line for each block."""
     found, marks, leading = blocks(html)
-    left_out = set_aside(found, marks, leading)
+    other_language = in_other_language(found)
+    left_out = set_aside(found, [running_chars(b, other_language) for b in found], marks, leading)
     found = [b._replace(aside=b.aside or left_out[b.mark]) for b in found]
     if any(b.main and not b.aside for b in found):
         # Teasers can be articles too: the marked parts are the main text only if most running text is there.
-        running = [running_chars(b) for b in found]
+        running = [running_chars(b, other_language) for b in found]
         if 2 * sum(n for n, b in zip(running, found, strict=True) if b.main) >= sum(running):
             found = [b._replace(aside=b.aside or not b.main) for b in found]
         else:
             found = [b._replace(main=False) for b in found]
-    sides = [first_pass(*b[:4]) for b in found]
+    sides = [first_pass(*b[:4], other_language) for b in found]
     before, after, last = [], [], None
     for i, side in enumerate(sides):
         last = i if side != UNSURE else last

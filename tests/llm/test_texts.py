@@ -217,6 +217,20 @@ def test_main_text_with_links_in_the_article():
     assert main_text(PAGE.format(f"<article>{article}</article>")).split("\n") == ["Title", prose, "See the whole report.", *sources, prose, *sources]
 
 
+@pytest.mark.parametrize(
+    "sentence",
+    [
+        "Утром жители города собрались на площади, чтобы увидеть открытие нового моста через реку.",
+        "Rano mieszkańcy miasta zebrali się na placu, aby zobaczyć otwarcie nowego mostu nad rzeką.",
+        "清晨，全城的居民都聚集在广场上，等着观看横跨大河的新桥举行通车仪式。",
+    ],
+)
+@pytest.mark.parametrize("times", [1, 6])
+def test_main_text_in_other_languages(sentence, times):
+    text = " ".join([sentence] * times)
+    assert main_text(PAGE.format(f"<div><h1>{sentence[:5]}</h1><p>{text}</p><p>{text}</p></div>")) == "\n".join([sentence[:5].strip(), text, text])
+
+
 def test_address_rules_and_words(spark):
     rules = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block"}
     urls = {
