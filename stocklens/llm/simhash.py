@@ -79,8 +79,8 @@ def block_masks(n: int, distance: int) -> list[int]:
 
 
 def between(distance: int):
-    """For ``mapInArrow``: all values within half of ``distance`` bits of each
-    fingerprint, each with the least fingerprint it came from."""
+    """For ``mapInArrow``: all values within half of ``distance`` bits, rounded
+    up, of each fingerprint, each with the fingerprint it came from."""
     flips = [0]
     for n in range(1, (distance + 1) // 2 + 1):
         flips += [sum(1 << b for b in chosen) for chosen in combinations(range(BITS), n)]
@@ -103,7 +103,8 @@ def close_links(different: DataFrame, distance: int, crowd: int) -> DataFrame:
 
     In crowded buckets not every pair becomes a link. There, two fingerprints
     within ``distance`` bits have a value between them that is within half of
-    it of both; all those around one value are linked to the least of them.
+    it of both, rounded down for one and up for the other. All those around a
+    value are linked to the least of the nearer ones, so no link is too long.
     """
     masks = block_masks(different.count(), distance)
     keys = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("bits")) for i, m in enumerate(masks)]))
@@ -118,9 +119,10 @@ def close_links(different: DataFrame, distance: int, crowd: int) -> DataFrame:
         return links
     around = many.repartition("fingerprint").mapInArrow(per_batch(between(distance), VALUES), ddl(VALUES))
     # No more fingerprints lie around a value than values around a fingerprint.
-    least = F.min("fingerprint").over(Window.partitionBy("value"))
-    met = around.select(F.col("fingerprint").alias("a"), least.alias("b")).where("a > b")
-    return links.unionByName(met.where(differing("a", "b") <= distance).distinct())
+    nearer = F.when(differing("value", "fingerprint") <= distance // 2, F.col("fingerprint"))
+    least = F.min(nearer).over(Window.partitionBy("value"))
+    met = around.select(F.col("fingerprint").alias("a"), least.alias("b")).where("a != b")
+    return links.unionByName(met.distinct())
 
 
 def near_duplicate_groups(documents: DataFrame, words: int = 4, distance: int = 4, crowd: int = CROWD) -> DataFrame:

@@ -10,7 +10,7 @@ import xxhash
 
 from stocklens.llm.components import components
 from stocklens.llm.decontamination import benchmark_hits, drop_contaminated
-from stocklens.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from stocklens.llm.simhash import close_links, drop_near_duplicates, near_duplicate_groups
 
 SCHEMA = "doc_id long, text string, row string, all int"
 
@@ -36,8 +36,8 @@ def simhash(text: str | None) -> int:
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
-@pytest.mark.parametrize(("seed", "crowd"), [(1, 50), (2, 2), (3, 1)])
-def test_near_duplicate_groups_match_brute_force(spark, seed, crowd):
+@pytest.mark.parametrize(("seed", "crowd", "distance"), [(1, 50, 4), (2, 2, 4), (3, 1, 4), (4, 1, 3)])
+def test_near_duplicate_groups_match_brute_force(spark, seed, crowd, distance):
     rng = random.Random(seed)
     word = lambda: "".join(rng.choice("abcÄé") for _ in range(rng.randint(1, 4)))
     texts = [" ".join(word() for _ in range(rng.randint(1, 90))) for _ in range(60)]
@@ -51,7 +51,7 @@ def test_near_duplicate_groups_match_brute_force(spark, seed, crowd):
     rows += [rows[5], rows[5], (None, texts[7], None, None), (None, "alone with no id at all", None, None)]
     rng.shuffle(rows)
     prints = [simhash(r[1]) for r in rows]
-    close = [(a, b) for a in set(prints) for b in set(prints) if a < b and (a ^ b).bit_count() <= 4]
+    close = [(a, b) for a in set(prints) for b in set(prints) if a < b and (a ^ b).bit_count() <= distance]
     assert len(close) > 5
     root = roots(set(prints), close)
     least = {}
@@ -60,13 +60,27 @@ def test_near_duplicate_groups_match_brute_force(spark, seed, crowd):
             least[root[p]] = min(least.get(root[p], r[0]), r[0])
     want = sorted(((r[0], f"{p:016x}", least.get(root[p])) for r, p in zip(rows, prints, strict=True)), key=repr)
     frame = spark.createDataFrame(rows, SCHEMA)
-    got = near_duplicate_groups(frame, crowd=crowd).collect()
+    got = near_duplicate_groups(frame, distance=distance, crowd=crowd).collect()
     assert sorted(((g.doc_id, f"{g.fingerprint % 2**64:016x}", g.component_id) for g in got), key=repr) == want
-    kept = drop_near_duplicates(frame).collect()
+    kept = drop_near_duplicates(frame, distance=distance).collect()
     assert sorted(r.doc_id for r in kept if r.doc_id is not None) == sorted(least.values())
     assert sum(r.doc_id is None for r in kept) == len(set(root.values())) - len(least)
 
 
+@pytest.mark.parametrize("distance", [1, 3])
+def test_links_in_crowded_buckets_match_brute_force(spark, distance):
+    rng = random.Random(distance)
+    # A chain in which the middle two both have a lesser neighbour that is too far from the other.
+    prints = {0b1000, 0b1100, 0b1101, 0b0101}
+    for _ in range(40):
+        base = rng.getrandbits(63)
+        prints |= {base ^ sum(1 << b for b in rng.sample(range(12), rng.randint(0, distance))) for _ in range(6)}
+    close = [(a, b) for a in prints for b in prints if a < b and (a ^ b).bit_count() <= distance]
+    got = [tuple(r) for r in close_links(spark.createDataFrame([(p,) for p in prints], "fingerprint long"), distance, 1).collect()]
+    assert all((a ^ b).bit_count() <= distance for a, b in got)
+    assert roots(prints, got) == roots(prints, close)
+
+
 def test_components_of_chains_and_stars(spark):
     rng = random.Random(5)
     links = [(i, i + 1) for i in range(0, 120)] + [(500, i) for i in range(501, 800)] + [(900, 900), (-5, 1000), (1000, -9)]
