@@ -1,10 +1,11 @@
 """Removing passages that repeat an earlier passage of the corpus.
 
-Runs of ``words`` consecutive words are the edges of a De Bruijn graph.
-Consecutive edges with the same anchor are compacted into one path before
-anything is shuffled. Spark joins then find the paths that occur again, which
-are settled as a whole; only where paths branch are single edges compared (see
-``windows``). The source coordinates of the first copy decide what stays.
+Runs of ``words`` consecutive words are windows, each anchored at a core of a
+few words inside it. Consecutive windows with the same anchor are joined up
+before anything is shuffled. Spark joins then find by their hashes those that
+occur again, which are settled as a whole; only where copies part ways are
+single windows compared (see ``windows``). The place of the first copy decides
+what stays.
 """
 
 from __future__ import annotations
