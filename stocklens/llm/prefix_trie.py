@@ -39,16 +39,22 @@ class Trie(NamedTuple):
     ends: DataFrame
 
 
+def with_hashes(turns: DataFrame) -> DataFrame:
+    """``turns`` (conv_id, turn, role, text, ...) with the hashes ``a`` and
+    ``b`` of role and text; null is empty."""
+    role, text = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("role", "text"))
+    return turns.withColumns({"a": F.xxhash64(role, text), "b": F.xxhash64(text, role)})
+
+
 def numbered(turns: DataFrame) -> DataFrame:
-    """``turns`` (conv_id, turn, ...) with ``place``, which counts the turns of
-    a conversation from 0 in the order of ``turn``, null first. Turns with one
-    number are in a fixed order that depends on their role and text."""
-    part = F.coalesce(F.floor(F.col("turn") / PART), F.lit(-(1 << 62))).alias("part")
-    turns = turns.select("*", part)
-    sizes = turns.groupBy("conv_id", "part").agg(F.count("*").alias("size"))
+    """``turns`` (conv_id, turn, a, b, ...) with ``place``, which counts the
+    turns of a conversation from 0 in the order of ``turn``, null first. Turns
+    with one number are in a fixed order that depends on their role and text."""
+    turns = turns.withColumn("part", F.coalesce(F.floor(F.col("turn") / PART), F.lit(-(1 << 62))))
+    sizes = turns.groupBy("conv_id", "part").agg(F.count("*").alias("size_of_part"))
     earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    before = sizes.select("conv_id", "part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
-    own = Window.partitionBy("conv_id", "part").orderBy(F.col("turn").asc_nulls_first(), F.xxhash64("role", "text"), F.xxhash64("text", "role"))
+    before = sizes.select("conv_id", "part", F.coalesce(F.sum("size_of_part").over(earlier), F.lit(0)).alias("before"))
+    own = Window.partitionBy("conv_id", "part").orderBy(F.col("turn").asc_nulls_first(), "a", "b")
     return turns.join(before, ["conv_id", "part"]).withColumn("place", F.row_number().over(own) - 1 + F.col("before")).drop("part", "before")
 
 
@@ -94,10 +100,10 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Tri
     again if each turn in its subtree is processed once for all conversations.
     ``ends`` has the ``node`` at which each ``conv_id`` ends.
     """
-    text, role = (F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "role"))
-    placed = numbered(turns.select(F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"), role, text))
-    hashes = [F.xxhash64("place", "role", "text").alias("a"), F.xxhash64("text", "role", "place").alias("b")]
-    placed = stored(placed.select("conv_id", "place", *hashes, F.length("text").cast("long").alias("size")), "turns")
+    size = F.length(F.coalesce(F.col("text").cast("string"), F.lit(""))).cast("long").alias("size")
+    hashed = with_hashes(turns).select(F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"), "a", "b", size)
+    in_place = {"a": F.xxhash64("place", "a", "b"), "b": F.xxhash64("b", "a", "place")}
+    placed = stored(numbered(hashed).drop("turn").withColumns(in_place), "turns")
     lengths = placed.groupBy("conv_id").agg(F.count("*").alias("n"))
     turns = stored(with_names(placed.join(lengths, "conv_id")), "named-turns")
 
@@ -110,17 +116,18 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Tri
         "n_children": F.coalesce("n_children", F.lit(0)), "leaf": F.col("n_children").isNull().cast("long"), "saved": (F.col("n_convs") - 1) * F.col("size"),
     })
     nodes = stored(nodes, "nodes")
+    top = nodes.agg(F.count_if(F.col("depth") == 1).alias("n_children"), F.sum("leaf").alias("n_leaves"), F.sum("saved").alias("saved_tokens")).first()
     nodes = nodes.join(totals_below(turns, nodes), "node", "left").withColumns({
         "n_leaves": F.col("leaf") + F.coalesce("leaves_below", F.lit(0)), "saved_tokens": F.col("saved") + F.coalesce("saved_below", F.lit(0)),
     })
 
     # The empty beginning is every conversation's, so it is made from sums.
     empty = name(F.lit(0).cast("long"), F.lit(0).cast("long"))
-    everyone = placed.select("conv_id").distinct()
+    everyone = placed.where("place = 0").select("conv_id")
     if conversations is not None:
-        everyone = everyone.union(conversations.select(F.col("conv_id").cast("long"))).distinct()
+        without_turns = conversations.select(F.col("conv_id").cast("long").alias("conv_id")).distinct().join(everyone, "conv_id", "left_anti")
+        everyone = everyone.union(without_turns)
     columns = ["node", "depth", "conv_id", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"]
-    top = nodes.agg(F.count_if(F.col("depth") == 1).alias("n_children"), F.sum("leaf").alias("n_leaves"), F.sum("saved").alias("saved_tokens")).first()
     root = everyone.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs")).where("n_convs > 0").withColumns({
         "node": empty, "depth": F.lit(0).cast("long"), "parent_conv_id": F.lit(None).cast("long"), "n_children": F.lit(top.n_children),
         "n_leaves": F.lit(top.n_leaves or 1), "saved_tokens": F.lit(top.saved_tokens or 0).cast("long"),
@@ -132,5 +139,5 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Tri
     below = below.union(nodes.where("depth = 1").withColumn("parent_conv_id", F.lit(first).cast("long")).select(columns))
     ends = turns.where("place = n - 1").select("conv_id", "node")
     if conversations is not None:
-        ends = ends.union(everyone.join(lengths, "conv_id", "left_anti").select("conv_id", empty))
+        ends = ends.union(without_turns.select("conv_id", empty))
     return Trie(root.union(below), ends)
