@@ -12,9 +12,11 @@ is left.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from functools import lru_cache
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -30,36 +32,92 @@ PARTITION = 50_000
 MEETING = 16
 #: Sequences that a partition with a gap hands out for each one it has too many.
 HANDED_OUT = 32
-#: Words whose ids a task remembers.
-REMEMBERED = 100_000
+#: Words whose ids a worker process remembers, twice over.
+REMEMBERED = 300_000
 #: Words that are tokenized at once.
 WORDS = 2_000
+#: What often follows a word, and is never part of it.
+SIGNS = ".,;:!?"
 
 
 class WordIds:
     """Token ids of texts, from the ids of their words.
 
     The tokenizer never joins what white space separates, so the ids of a text
-    are those of its words in order. Most words come again and again.
+    are those of its words in order. Most words come again and again. Those
+    used lately are remembered; when they become too many, the ones not used
+    since the last time are forgotten.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self.lately: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
+        suffix = json.loads(self.tokenizer.to_str())["model"].get("end_of_word_suffix")
+        vocabulary = self.tokenizer.get_vocab()
+        #: Which ids end a word, if the tokenizer marks them.
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool) if suffix else None
+        if suffix:
+            self.last[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
     def of(self, texts: list[str]) -> list[bytes]:
         """For each text its ids, as unsigned 32-bit little-endian numbers."""
         words = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = list({w for own in words for w in own}.difference(self.known))
-        for i in range(0, len(new), WORDS):
-            some = new[i : i + WORDS]
+        if len(self.lately) > REMEMBERED:
+            self.lately, self.before = {}, self.lately
+        self.learn(set().union(*words))
+        return [b"".join(map(self.lately.__getitem__, own)) for own in words]
+
+    def recalled(self, words: set[str]) -> set[str]:
+        """Those of ``words`` that are not remembered."""
+        new = words.difference(self.lately)
+        if self.before:
+            known = {w: self.before[w] for w in new if w in self.before}
+            self.lately.update(known)
+            new.difference_update(known)
+        return new
+
+    def learn(self, words: set[str]) -> None:
+        """Remember the ids of ``words``. Letters and the signs after them are
+        tokenized apart, so a word need not be learnt with each sign."""
+        letters, whole, parts = set(), set(), []
+        for word in self.recalled(words):
+            core = word.rstrip(SIGNS)
+            if core.isascii() and core.isalpha() or normalize("NFC", core.lower()).isalpha():
+                plain = core.lower() if core.isascii() else core
+                letters.add(plain)
+                if plain != word:
+                    parts.append((word, plain, word[len(core) :]))
+                    whole.add(word[len(core) :])
+            else:
+                whole.add(word)
+        self.tokenize_letters(list(self.recalled(letters)))
+        self.tokenize(list(self.recalled(whole)))
+        for word, core, signs in parts:
+            self.lately[word] = self.lately[core] + self.lately[signs]
+
+    def tokenize(self, words: list[str]) -> None:
+        for i in range(0, len(words), WORDS):
+            some = words[i : i + WORDS]
             for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, own)) for own in words]
+                self.lately[word] = np.array(found.ids, "<u4").tobytes()
+
+    def tokenize_letters(self, words: list[str]) -> None:
+        """The same for words of letters, as one text that is cut where words
+        end. Should a letter be taken for something else, the words don't come
+        out even and are tokenized one by one."""
+        for i in range(0, len(words), WORDS):
+            some = words[i : i + WORDS]
+            ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, "<u4") if self.last is not None else np.zeros(0, "<u4")
+            ends = (4 * (np.flatnonzero(self.last[ids]) + 1)).tolist() if len(ids) else []
+            if len(ends) != len(some):
+                self.tokenize(some)
+                continue
+            all_ids, start = ids.tobytes(), 0
+            for word, end in zip(some, ends, strict=True):
+                self.lately[word] = all_ids[start:end]
+                start = end
 
 
 @lru_cache(maxsize=1)
