@@ -5,11 +5,13 @@ decide. Host names often run words together, so each is split into its
 likeliest words by unigram frequencies, which come from the addresses
 themselves: a table of candidate words is joined with their counts, and each
 name is then split by the Viterbi algorithm. Multinomial naive Bayes compares
-how well the words fit blocked topics and ordinary addresses.
+how well the words fit blocked topics and ordinary addresses, by word rates
+that are given: nothing in a table of addresses says which ones to block.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from math import log
 from string import ascii_lowercase, ascii_uppercase
 
@@ -17,21 +19,27 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocklens.llm.corpus import stored
+from stocklens.llm.corpus import ddl, stored
 
 ALLOW, BLOCK = "allow", "block"
-#: Words of blocked topics: adult content, gambling, drug sales, spam and tracking.
-BLOCKED_WORDS = (
-    "adult", "ads", "adserver", "advert", "bet", "bets", "betting", "bingo", "bonus", "cam", "cams", "cash", "casino", "cheap", "click", "coupon", "crack", "dating", "deals", "escort", "farm", "free",
-    "gambling", "jackpot", "keygen", "loan", "loans", "lottery", "nude", "payday", "pharmacy", "pills", "poker", "popup", "porn", "prize", "replica", "sex", "slots", "spam", "track", "tracker", "tracking",
-    "viagra", "warez", "win", "winner", "xxx",
+#: Words of adult content, gambling, drug sales and pirated software. One is enough to block an address.
+TOPIC_WORDS = (
+    "adult", "adserver", "bet", "bets", "betting", "bingo", "casino", "escort", "gambling", "jackpot", "keygen", "lottery", "nude", "payday", "pharmacy", "poker", "porn", "porno", "sex", "slots",
+    "spam", "viagra", "warez", "xxx",
 )
+#: Words that are frequent there and in advertising, but not rare elsewhere. It takes two.
+HINT_WORDS = (
+    "ads", "advert", "bonus", "cam", "cams", "cash", "cheap", "click", "coupon", "crack", "dating", "deals", "free", "loan", "loans", "pills", "popup", "prize", "replica", "track", "tracker",
+    "tracking", "win", "winner",
+)
+#: How many times as frequent as elsewhere a word is in addresses to be blocked. All other words are equally frequent in both.
+WORD_RATES = {**dict.fromkeys(TOPIC_WORDS, 100.0), **dict.fromkeys(HINT_WORDS, 3.0)}
 #: Words that names of any kind of site are made of, by which longer names are split too.
 COMMON_WORDS = ("blog", "book", "city", "data", "docs", "forum", "help", "home", "info", "lab", "library", "mail", "media", "museum", "net", "news", "online", "school", "science", "shop", "store", "travel", "web", "wiki", "world")
 #: Longest word that is looked for in a name.
 LONGEST_WORD = 20
-#: Count that an unseen word has, share of addresses expected to be blocked, and share of topic words in those.
-UNSEEN, BLOCKED_SHARE, TOPIC_SHARE = 0.1, 0.2, 0.2
+#: Share of addresses expected to be blocked.
+BLOCKED_SHARE = 0.2
 
 
 def address_parts(url: str) -> tuple[Column, Column]:
@@ -70,46 +78,65 @@ def best_split(name: str, scores: dict[tuple[int, int], float]) -> list[str]:
         best.append(value)
         start.append(i)
         lone.append(alone)
-    out: list[str] = []
+    cuts = [len(name)]
     end, open_ = len(name), False
     while end:
-        word = name[start[end] : end]
         if lone[end] and open_:
-            out[-1] = word + out[-1]
+            cuts[-1] = start[end]
         else:
-            out.append(word)
+            cuts.append(start[end])
         end, open_ = start[end], lone[end]
-    return out[::-1]
+    return [name[i:j] for i, j in zip(cuts[:0:-1], cuts[-2::-1], strict=True)]
+
+
+SPANS = pa.schema([("key", pa.string()), ("start", pa.int32()), ("size", pa.int32()), ("word", pa.string()), ("whole", pa.bool_())])
+#: Letters of a name from which words start that are handed over at once.
+AT_ONCE = 5000
+
+
+def possible_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every stretch of up to ``LONGEST_WORD`` letters of each name, and whether it is the whole of it."""
+    for batch in batches:
+        for name, key in zip(batch["name"].to_pylist(), batch["key"].to_pylist(), strict=True):
+            for first in range(0, len(name), AT_ONCE):
+                places = [(i, n) for i in range(first, min(first + AT_ONCE, len(name))) for n in range(1, min(LONGEST_WORD, len(name) - i) + 1)]
+                starts, sizes = map(list, zip(*places, strict=True))
+                words = [name[i : i + n] for i, n in places]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(column, kind) for column, kind in zip(([key] * len(words), starts, sizes, words, [n == len(name) for n in sizes]), SPANS.types, strict=True)], schema=SPANS
+                )
 
 
 def split_names(names: DataFrame, counts: DataFrame, total: float) -> DataFrame:
-    """(name, words) for each of ``names``, by the word frequencies in ``counts``."""
-    spans = F.expr(f"""flatten(transform(sequence(1, length(name)), i ->
-        transform(sequence(1, least({LONGEST_WORD}, length(name) - i + 1)), n -> struct(i AS start, n AS size, substring(name, i, n) AS word))))""")
-    inside = names.select("name", F.explode(spans).alias("span")).select("name", "span.*")
+    """(key, words) for each of ``names``, by the word frequencies in ``counts``;
+    ``key`` is the name's digest."""
+    names = names.withColumn("key", F.md5("name"))
+    inside = names.mapInArrow(possible_words, ddl(SPANS))
     # A name doesn't vouch for itself: as a whole it needs to be seen elsewhere too.
-    known = inside.join(counts, "word").withColumn("n", F.col("n") - (F.col("word") == F.col("name")).cast("int")).where("n > 0").select("name", F.struct("start", "size", F.col("n").cast("double").alias("n")).alias("found"))
-    found = names.join(known.groupBy("name").agg(F.collect_list("found").alias("found")), "name", "left")
+    known = inside.join(counts, "word").withColumn("n", F.col("n") - F.col("whole").cast("int")).where("n > 0")
+    known = known.groupBy("key").agg(F.collect_list(F.struct("start", "size", F.col("n").cast("double").alias("n"))).alias("found"))
+    found = names.join(known, "key", "left")
 
     def work(name: pa.Array, found: pa.Array) -> pa.Array:
         out = []
         for own, words in zip(name.to_pylist(), found.to_pylist(), strict=True):
-            out.append(best_split(own, {(w["start"] - 1, w["start"] - 1 + w["size"]): log(w["n"] / total) for w in words or []}))
+            out.append(best_split(own, {(w["start"], w["start"] + w["size"]): log(w["n"] / total) for w in words or []}))
         return pa.array(out, pa.list_(pa.string()))
 
-    return found.select("name", F.arrow_udf(work, "array<string>")("name", "found").alias("words"))
+    return found.select("key", F.arrow_udf(work, "array<string>")("name", "found").alias("words"))
 
 
-def judge_addresses(pages: DataFrame, rules: dict[str, str], blocked_words: tuple[str, ...] = BLOCKED_WORDS) -> DataFrame:
+def judge_addresses(pages: DataFrame, rules: dict[str, str], word_rates: dict[str, float] = WORD_RATES) -> DataFrame:
     """(page_id, host, path, rule, verdict, score) of each page.
 
     ``rules`` maps hosts with the start of a path, such as ``example.com/en/``,
     to ``allow`` or ``block``. A rule fits its host and all subdomains; the
     longest that fits wins. Where none does, ``rule`` is null and the words of
     host and path decide: ``score`` is the log odds of naive Bayes, and those
-    over zero are blocked. How often a blocked word occurs doesn't change what
-    it says; where one is common on ordinary pages, leave it out of
-    ``blocked_words`` or add a rule. A null address, or one without ``://``, has an
+    over zero are blocked. ``word_rates`` says how many times as frequent a
+    word is in addresses to be blocked. Other words fit both kinds alike and
+    don't count, so neither the length of an address nor how common its words are
+    changes the verdict. A null address, or one without ``://``, has an
     empty host and path and is allowed unless a rule says otherwise.
     """
     host, path = address_parts("url")
@@ -122,23 +149,15 @@ def judge_addresses(pages: DataFrame, rules: dict[str, str], blocked_words: tupl
     texts = parts.select(F.explode(F.array(F.col("host"), clean)).alias("text")).distinct().select("text", names_of(F.col("text")).alias("names"))
     texts = stored(texts, "address-texts")
     each = texts.select(F.explode("names").alias("name"))
-    lexicon = pages.sparkSession.createDataFrame([(w,) for w in {*blocked_words, *COMMON_WORDS}], "name string")
+    lexicon = pages.sparkSession.createDataFrame([(w,) for w in {*word_rates, *COMMON_WORDS}], "name string")
     counts = stored(each.unionByName(lexicon).groupBy(F.col("name").alias("word")).agg(F.count("*").alias("n")), "address-words")
-    total, different = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     words = stored(split_names(each.distinct(), counts, float(total)), "split-names")
 
-    ordinary = counts.select(F.col("word").alias("seen"), "n")
-    tokens = words.select("name", F.explode("words").alias("word"))
-    tokens = tokens.join(ordinary, tokens["word"] == ordinary["seen"], "left")
-    in_topic, in_lexicon = F.col("word").isin(*blocked_words), F.col("word").isin(*blocked_words, *COMMON_WORDS)
-    # An address doesn't vouch for its own words: it isn't counted. Addresses with a topic word may
-    # be blocked ones, however many there are, so they don't make that word an ordinary one.
-    others = F.when(in_topic, 0).otherwise(F.greatest(F.coalesce("n", F.lit(0)) - in_lexicon.cast("int") - 1, F.lit(0)))
-    common = (others + UNSEEN) / (total + UNSEEN * different)
-    # Blocked addresses hold ordinary words as well.
-    blocked = TOPIC_SHARE * in_topic.cast("double") / max(1, len(blocked_words)) + (1 - TOPIC_SHARE) * common
-    odds = tokens.groupBy("name").agg(F.sum(F.log(blocked) - F.log(common)).alias("odds"))
-    scored = texts.select("text", F.explode("names").alias("name")).join(odds, "name").groupBy("text").agg(F.sum("odds").alias("odds"))
+    rates = pages.sparkSession.createDataFrame([(w, log(rate)) for w, rate in word_rates.items()], "word string, odds double")
+    odds = words.select("key", F.explode("words").alias("word")).join(rates, "word").groupBy("key").agg(F.sum("odds").alias("odds"))
+    keys = F.transform("names", F.md5).alias("keys")
+    scored = texts.select("text", keys).select("text", F.explode("keys").alias("key")).join(odds, "key").groupBy("text").agg(F.sum("odds").alias("odds"))
     scored = stored(scored, "address-scores")
 
     of_host = scored.select(F.col("text").alias("host"), F.col("odds").alias("host_odds"))

@@ -111,11 +111,11 @@ def test_token_counts_match_longest_match_on_the_vocabulary(spark, vocabulary):
 
 @pytest.mark.parametrize("partition", [10**6, 7])
 def test_packed_sequences_hold_every_token_once(spark, vocabulary, partition):
-    rows = rows_of(some_texts(4, 60))
+    special = ["end <|endoftext|> here", "x<|endoftext|>.", "DON'T, it's! İ. \u0915\u093c. e\u0301. ΟΔΟΣ.", "word, word. word; (word) 12.", "long " * 30_000]
+    rows = rows_of(some_texts(4, 60) + special)
     size = 64
     got = pack_documents(spark.createDataFrame(rows, SCHEMA), vocabulary, size, 1, partition).collect()
     tokenizer = Tokenizer.from_file(vocabulary)
-    tokenizer.encode_special_tokens = True
     want = []
     for doc_id, text, *_ in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
@@ -262,6 +262,23 @@ def test_frequent_blocked_words_still_count(spark, hosts):
     assert {r.page_id for r in got if r.verdict == "block"} == set(range(0, 900, 3))
 
 
+def test_verdict_is_the_same_in_any_company(spark):
+    urls = {
+        "http://en.wikipedia.org/wiki/Track_gauge": "allow", "http://blog.adult-x.example.net/": "block", "http://m.ads-track.example.com/a": "block",
+        "http://farm.org/free/garden": "allow", "http://x.org/" + "casino" * 15_000: "block",
+    }
+    longer = {f"{url}/{'some-more-words/' * 20}page.html": verdict for url, verdict in urls.items()}
+    others = {f"http://www.{'track' if i % 2 else 'casino'}{i}.org/": "allow" if i % 2 else "block" for i in range(300)}
+    for some in (urls, {**urls, **longer, **others}):
+        pages = spark.createDataFrame(list(enumerate(some)), "page_id long, url string")
+        got = {r.page_id: r.verdict for r in judge_addresses(pages, {}).collect()}
+        assert got == dict(enumerate(some.values()))
+
+
+def test_no_addresses(spark):
+    assert judge_addresses(spark.createDataFrame([], "page_id long, url string"), {"com/": "allow"}).collect() == []
+
+
 def test_splitting_names():
     scores = {(0, 3): -5.0, (3, 6): -5.0, (0, 6): -12.0}
     assert best_split("catdog", scores) == ["cat", "dog"]
