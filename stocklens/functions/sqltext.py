@@ -20,6 +20,7 @@ TYPED_NAMES = {
     "products": "p",
     "purchase_orders": "po",
     "sales_orders": "so",
+    "supplier_invoices": "si",
 }
 
 

@@ -12,6 +12,7 @@ from stocklens.functions.sqltext import ratio as _r, stddev as _sd, typed_cte as
 from stocklens.functions.numeric import round_ratio, sample_stddev
 from stocklens.functions.versions import current_versions
 from stocklens.operators.stockouts import sku_sales_summary
+from stocklens.operators.suppliers import AS_OF, open_purchase_orders
 
 YEAR_START = dt.date(2024, 1, 1)
 
@@ -92,6 +93,26 @@ def reorder_alerts(sales: DataFrame, purchase_orders: DataFrame, z: float = 1.65
     )
 
 
+def draft_order_lines(products: DataFrame, sales: DataFrame, purchase_orders: DataFrame,
+                      as_of: dt.date = AS_OF) -> DataFrame:
+    """What to order next: products whose latest stock and units on their way
+    are together at or below the reorder point, with the least number of whole
+    lots that lifts them to it. A product without a lot size is ordered by the
+    unit."""
+    open_orders = open_purchase_orders(purchase_orders, as_of).select("po_id")
+    quantities = current_versions(purchase_orders, "po_id").select("po_id", "sku", "qty_ordered")
+    on_order = quantities.join(open_orders, "po_id", "left_semi").groupBy("sku").agg(F.sum(F.col("qty_ordered").cast("bigint")).alias("on_order"))
+    needed = reorder_points(sales, purchase_orders).where("reorder_point is not null").select("sku", "reorder_point")
+    lines = products.select("sku", "supplier_id", "std_order_qty").join(latest_stock(sales), "sku").join(needed, "sku").join(on_order, "sku", "left")
+    lines = lines.withColumn("on_order", F.coalesce("on_order", F.lit(0)).cast("bigint"))
+    gap = (F.col("reorder_point") - F.col("latest_stock") - F.col("on_order")).cast("decimal(22,0)")
+    lot = F.greatest(F.coalesce("std_order_qty", F.lit(1)), F.lit(1)).cast("decimal(10,0)")
+    lots = F.greatest(F.call_function("div", gap + lot - 1, lot), F.lit(1))
+    return lines.where(gap >= 0).select(
+        "sku", "supplier_id", "latest_stock", "on_order", "reorder_point", (lots.cast("decimal(22,0)") * lot).cast("decimal(22,0)").alias("order_qty")
+    )
+
+
 def dead_stock_skus(products: DataFrame, sales: DataFrame) -> DataFrame:
     """Products holding stock with no recorded demand at all."""
     d = sku_sales_summary(sales).select("sku", "rows", "demand_sum")
@@ -267,3 +288,16 @@ t AS (SELECT *, sum(demand) OVER w AS dsum, count(*) OVER w AS n FROM g
 SELECT warehouse_id, week_start_date, stock::BIGINT AS ending_stock, demand::BIGINT AS qty_demanded,
   {_r("stock * n", "dsum", 2, "DECIMAL(20,2)")} AS weeks_of_cover
 FROM t"""
+
+DRAFT_PURCHASE_ORDERS_SQL = f"""WITH rop AS ({REORDER_POINTS_SQL}),
+cs AS (SELECT DISTINCT * FROM sales_orders QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY so_id)),
+st AS (SELECT sku, ending_stock AS stock FROM cs WHERE week_start_date IS NOT NULL AND ending_stock IS NOT NULL
+       QUALIFY row_number() OVER (PARTITION BY sku ORDER BY week_start_date DESC, so_id DESC) = 1),
+cp AS (SELECT DISTINCT * FROM purchase_orders QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY po_id)),
+oo AS (SELECT sku, sum(qty_ordered) AS q FROM cp
+       WHERE order_date <= DATE '2024-12-31' AND (received_date IS NULL OR received_date > DATE '2024-12-31') GROUP BY sku),
+x AS (SELECT p.sku, p.supplier_id, st.stock, coalesce(oo.q, 0)::BIGINT AS q, rop.reorder_point AS r, greatest(coalesce(p.std_order_qty, 1), 1) AS lot
+      FROM products p JOIN st ON st.sku = p.sku JOIN rop ON rop.sku = p.sku LEFT JOIN oo ON oo.sku = p.sku)
+SELECT sku, supplier_id, stock AS latest_stock, q AS on_order, r AS reorder_point,
+  CAST(greatest(ceil((r - stock - q)::DOUBLE / lot), 1) * lot AS DECIMAL(22,0)) AS order_qty
+FROM x WHERE r IS NOT NULL AND stock + q <= r"""

@@ -16,6 +16,7 @@ from stocklens.operators import (
     labels,
     quality,
     replenishment,
+    revisions,
     risk,
     segmentation,
     stockouts,
@@ -380,3 +381,7 @@ def sku_demand_segments(spark: SparkSession, root: str) -> DataFrame:
 def reorder_policy_tuning(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return forecasting.reorder_policy_tuning(t.sales_orders, t.purchase_orders)
+
+
+def stockout_rate_revisions(spark: SparkSession, root: str) -> DataFrame:
+    return revisions.stockout_rate_revisions(_t(spark, root).sales_orders)

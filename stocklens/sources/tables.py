@@ -83,6 +83,15 @@ DECLARED_TYPES: dict[str, list[tuple[str, str]]] = {
         ("ending_stock", "int"),
         ("loaded_at", "timestamp"),
     ],
+    # Delivered by accounting and read on its own, not loaded with the six.
+    "supplier_invoices": [
+        ("invoice_id", "bigint"),
+        ("po_id", "bigint"),
+        ("supplier_id", "bigint"),
+        ("invoice_date", "date"),
+        ("qty_invoiced", "int"),
+        ("unit_cost", "decimal(12,2)"),
+    ],
 }
 
 
@@ -116,7 +125,7 @@ def read_typed(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the six typed tables under one root folder."""
+    """Lazy access to the typed tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str, typed: bool = True):
         self.spark = spark

@@ -8,13 +8,13 @@ from decimal import Decimal
 
 import duckdb
 
-from stocklens.sources.tables import TABLE_NAMES
+from stocklens.sources.tables import DECLARED_TYPES
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLE_NAMES:
+    for t in DECLARED_TYPES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     return con
 
