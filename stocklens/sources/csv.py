@@ -5,60 +5,132 @@ Fields are read by position as text, then typed with the declared rules
 split into the right number of fields, or holds a value that does not parse
 into its type, is set aside whole with its reason; no line is ever partly
 loaded. Text is kept byte for byte: surrounding spaces, quotes, line breaks
-and non-ASCII letters survive. Quoted fields may span lines, so a file is
-read by one task; exports should be split into many files.
+and non-ASCII letters survive.
+
+A quoted field may span lines, so a quote that is never closed looks at first
+like a long field. Spark's own reader then takes all that follows for part of
+it. Here the lines of a file are put together one record at a time: if no
+later line ends the field properly, only the line with the open quote is set
+aside, and reading goes on with the next. That needs the lines of a file in
+order, so a file is read by one task; exports should be split into many files.
 """
 
 from __future__ import annotations
 
+import csv
+from collections import deque
+from collections.abc import Callable, Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from stocklens.sources.tables import DECLARED_TYPES, TABLE_NAMES
 
-# Read an unquoted empty field as null, and a quoted empty field as "".
-_NULL_MARK = "\u0000"
-
 CSV_OPTIONS = {
     "header": "true",
-    "multiLine": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
 }
+#: Most lines that a quoted field may span. A quote that is open for longer is a fault.
+LONGEST_FIELD = 1000
+#: Records handed to Spark at once.
+AT_ONCE = 10_000
+
+
+def fields_of(record: str) -> list[str | None] | None:
+    """The fields of one record. An empty field is null, and an empty quoted
+    one is an empty text. None if a quote is open or out of place."""
+    try:
+        return next(csv.reader([record.removesuffix("\r")], quoting=csv.QUOTE_NOTNULL, strict=True), [])
+    except csv.Error:
+        return None
+
+
+def records(lines: Iterator[str], n_fields: int) -> Iterator[tuple[str, list[str | None] | None]]:
+    """Each record in the ``lines`` of a file as text and fields, which are
+    None if it doesn't have ``n_fields`` of them."""
+    waiting: deque[str] = deque()
+    while waiting or (line := next(lines, None)) is not None:
+        line = waiting.popleft() if waiting else line
+        found = fields_of(line)
+        if found is None and '"' in line:
+            # The field may go on; the lines that are tried stay in ``waiting``.
+            text = line
+            for i in range(LONGEST_FIELD):
+                if i == len(waiting):
+                    if (more := next(lines, None)) is None:
+                        break
+                    waiting.append(more)
+                text += "\n" + waiting[i]
+                if '"' in waiting[i] and len(whole := fields_of(text) or []) == n_fields:
+                    line, found = text, whole
+                    for _ in range(i + 1):
+                        waiting.popleft()
+                    break
+        yield line, found if found is not None and len(found) == n_fields else None
+
+
+def record_reader(names: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For ``mapInArrow`` over (file, line) in order: a row for each record
+    with its text as ``line`` and its fields, null if it is malformed."""
+    schema = pa.schema([("line", pa.string()), ("well_formed", pa.bool_()), *((n, pa.string()) for n in names)])
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        lines = ((f, v) for batch in batches for f, v in zip(batch["file"].to_pylist(), batch["value"].to_pylist(), strict=True))
+        ahead = next(lines, None)
+        while ahead is not None:
+            file = ahead[0]
+
+            def own(file: str = file) -> Iterator[str]:
+                nonlocal ahead
+                while ahead is not None and ahead[0] == file:
+                    value = ahead[1]
+                    ahead = next(lines, None)
+                    yield value
+
+            of_file = own()
+            next(of_file)  # the header
+            for line, found in records(of_file, len(names)):
+                yield line, found is not None, *(found or [None] * len(names))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        some = []
+        for row in rows(batches):
+            some.append(row)
+            if len(some) == AT_ONCE:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some, strict=True), schema.types, strict=True)], schema=schema)
+                some = []
+        if some:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some, strict=True), schema.types, strict=True)], schema=schema)
+
+    return read
 
 
 def read_csv_table(spark: SparkSession, path: str, table: str) -> tuple[DataFrame, DataFrame]:
     """(typed rows, rejected lines) of the CSV files of ``table`` at ``path``.
-    Rejected lines keep their raw fields and a ``reason``."""
+    Rejected lines have their text in ``line``, their raw fields if they have
+    the right number, and a ``reason``. Empty lines are left out."""
     cols = DECLARED_TYPES[table]
-    schema = StructType([StructField(n, StringType()) for n, _ in cols] + [StructField("_corrupt", StringType())])
-    raw = (
-        spark.read.schema(schema)
-        .options(**CSV_OPTIONS)
-        .option("nullValue", _NULL_MARK)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "_corrupt")
-        .csv(path)
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place"), "value"
     )
-    typed_cols = [F.col(n) if t == "string" else F.col(n).try_cast(t) for n, t in cols]
+    in_order = lines.repartition("file").sortWithinPartitions("file", "block", "place").select("file", "value")
+    fields = ", ".join(f"`{n}` string" for n, _ in cols)
+    raw = in_order.mapInArrow(record_reader([n for n, _ in cols]), f"line string, well_formed boolean, {fields}").where("line not in ('', '\r')")
     bad_value = reduce(
         lambda a, b: a | b,
         [F.col(n).isNotNull() & F.col(n).try_cast(t).isNull() for n, t in cols if t != "string"],
         F.lit(False),
     )
-    tagged = raw.withColumn(
-        "reason",
-        F.when(F.col("_corrupt").isNotNull(), F.lit("malformed line")).when(bad_value, F.lit("value does not parse")),
-    )
-    good = tagged.where(F.col("reason").isNull()).select(*[c.alias(n) for c, (n, _) in zip(typed_cols, cols)])
-    rejected = tagged.where(F.col("reason").isNotNull()).drop("_corrupt")
-    return good, rejected
+    reason = F.when(~F.col("well_formed"), F.lit("malformed line")).when(bad_value, F.lit("value does not parse"))
+    tagged = raw.withColumn("reason", reason).drop("well_formed")
+    good = tagged.where(F.col("reason").isNull()).select(*[(F.col(n) if t == "string" else F.col(n).try_cast(t)).alias(n) for n, t in cols])
+    return good, tagged.where(F.col("reason").isNotNull())
 
 
 def load_csv_tables(spark: SparkSession, paths: dict[str, str], out: str) -> DataFrame:
