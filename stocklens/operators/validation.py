@@ -146,12 +146,10 @@ def rule_flags(tables: dict[str, DataFrame], table: str) -> DataFrame:
     ``_pk``, ``_fk_<column>``, ``_nn_<column>`` and ``_len_<column>``."""
     df = tables[table]
     key = PRIMARY_KEYS[table]
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_key_rows")).where(F.col(key).isNotNull())
-    renamed = counts.select(F.col(key).alias("_k"), "_key_rows")
-    out = df.join(renamed, df[key] == renamed["_k"], "left").drop("_k")
-    out = out.withColumn(
-        "_pk", F.col(key).isNull() | (F.coalesce(F.col("_key_rows"), F.lit(0)) > 1)
-    ).drop("_key_rows")
+    # Only keys that come more than once are joined back: few in sound data.
+    repeated = _key_counts(df, key).where("_rows > 1").select(F.col(key).alias("_k"))
+    out = df.join(repeated, df[key] == repeated["_k"], "left")
+    out = out.withColumn("_pk", F.col(key).isNull() | F.col("_k").isNotNull()).drop("_k")
     for child, column, parent, pk in FOREIGN_KEYS:
         if child != table:
             continue
@@ -182,20 +180,37 @@ def _rule_columns(table: str) -> list[tuple[str, str, str]]:
 
 def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows breaking each declared rule, one row per table, column and rule
-    with at least one violation. No rows means clean."""
+    with at least one violation. No rows means clean.
+
+    Rows are counted per value before anything is compared, so a table never
+    meets itself, and a reference is looked up once for each different value.
+    """
     frames = []
     for table in TABLE_NAMES:
-        rules = _rule_columns(table)
-        flagged = rule_flags(tables, table)
-        counts = flagged.agg(*[F.count_if(F.col(f)).alias(f) for f, _, _ in rules])
-        stack = F.explode(F.array(*[
-            F.struct(F.lit(col).alias("column_name"), F.lit(rule).alias("rule"), F.col(f).alias("violations"))
-            for f, col, rule in rules
-        ])).alias("_r")
-        frames.append(counts.select(stack).select(F.lit(table).alias("table_name"), "_r.*"))
+        df, key = tables[table], PRIMARY_KEYS[table]
+        broken = _key_counts(df, key).where(F.col(key).isNull() | (F.col("_rows") > 1))
+        frames.append(_violations(table, key, "primary_key", broken.agg(F.sum("_rows").alias("violations"))))
+        for _, column, parent, parent_key in (f for f in FOREIGN_KEYS if f[0] == table):
+            values = _key_counts(df, column).where(F.col(column).isNotNull())
+            missing = values.join(tables[parent].select(F.col(parent_key).alias(column)), column, "left_anti")
+            frames.append(_violations(table, column, "foreign_key", missing.agg(F.sum("_rows").alias("violations"))))
+        checks = [(c, "not_null", F.col(c).isNull()) for t, c in REQUIRED if t == table]
+        checks += [(c, "max_length", _too_long(c, limit)) for t, c, limit in MAX_LENGTHS if t == table]
+        if checks:
+            counted = df.agg(*[F.count_if(check).alias(f"_{i}") for i, (_, _, check) in enumerate(checks)])
+            found = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(rule).alias("rule"), F.col(f"_{i}").alias("violations")) for i, (c, rule, _) in enumerate(checks)])
+            frames.append(counted.select(F.lit(table).alias("table_name"), F.explode(found).alias("_r")).select("table_name", "_r.*"))
     return _union(frames).where(F.col("violations") > 0)
 
 
+def _key_counts(df: DataFrame, column: str) -> DataFrame:
+    return df.groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
+
+
+def _violations(table: str, column: str, rule: str, counted: DataFrame) -> DataFrame:
+    return counted.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(rule).alias("rule"), "violations")
+
+
 def split_invalid_rows(tables: dict[str, DataFrame], table: str) -> tuple[DataFrame, DataFrame]:
     """(valid rows, quarantined rows with the array ``broken_rules``) of
     ``table``. Parents are checked against their full delivered table."""
@@ -263,3 +278,16 @@ FROM purchase_orders GROUP BY po_id HAVING count(DISTINCT loaded_at) >= 2
 UNION ALL
 SELECT 'sales_orders', so_id, count(DISTINCT loaded_at), min(loaded_at), max(loaded_at)
 FROM sales_orders GROUP BY so_id HAVING count(DISTINCT loaded_at) >= 2"""
+
+
+def _constraint_violations_sql() -> str:
+    """One branch for each declared rule."""
+    rows = lambda t, c, rule, test: f"SELECT '{t}' AS table_name, '{c}' AS column_name, '{rule}' AS rule, count(*) AS violations FROM {t} WHERE {test}"
+    parts = [rows(t, k, "primary_key", f"{k} IS NULL OR {k} IN (SELECT {k} FROM {t} GROUP BY {k} HAVING count(*) > 1)") for t, k in PRIMARY_KEYS.items()]
+    parts += [rows(t, c, "foreign_key", f"{c} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {p} x WHERE x.{k} = {t}.{c})") for t, c, p, k in FOREIGN_KEYS]
+    parts += [rows(t, c, "not_null", f"{c} IS NULL") for t, c in REQUIRED]
+    parts += [rows(t, c, "max_length", f"length({c}) > {limit}") for t, c, limit in MAX_LENGTHS]
+    return f"SELECT * FROM ({' UNION ALL '.join(parts)}) WHERE violations > 0"
+
+
+CONSTRAINT_VIOLATIONS_SQL = _constraint_violations_sql()
