@@ -12,6 +12,7 @@ second pass they take the side of their nearest decided neighbours.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from stocklens.llm.corpus import packed, unpacked
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|title|textarea|select|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|title|textarea|select|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
 #: Tags inside a line of text; every other tag ends a block.
@@ -31,6 +32,12 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Tags whose content is never main text.
 ASIDE = frozenset("nav header footer aside button menu dialog head".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Tags that need no end of their own, by the tags that end them.
+_CELLS = frozenset(["p", "td", "th"])
+ENDS = {
+    **dict.fromkeys("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split(), frozenset("p")),
+    "li": frozenset(["p", "li"]), "dt": frozenset(["p", "dt", "dd"]), "dd": frozenset(["p", "dt", "dd"]), "td": _CELLS, "th": _CELLS, "tr": _CELLS | {"tr"}, "option": frozenset(["option"]),
+}
 #: Tags that hold the main text where a page has them.
 MAIN = frozenset(["article", "main"])
 #: Words in a class, id or role that mark what isn't main text, unless most of the text is there.
@@ -82,6 +89,7 @@ def blocks(html: str) -> tuple[list[Block], list[Mark], set[int]]:
     out: list[Block] = []
     marks, leading = [Mark(0, False)], set()
     open_tags: list[tuple[str, bool, int]] = []
+    n_open: Counter[str] = Counter()
     parts: list[str] = []
     links = link_chars = aside = main = at = mark = 0
 
@@ -93,6 +101,14 @@ def blocks(html: str) -> tuple[list[Block], list[Mark], set[int]]:
         parts.clear()
         link_chars = 0
 
+    def close() -> str:
+        nonlocal aside, main, mark
+        name, off, mark = open_tags.pop()
+        n_open[name] -= 1
+        aside -= off
+        main -= name in MAIN
+        return name
+
     def add(text: str) -> None:
         nonlocal link_chars
         parts.append(text)
@@ -112,6 +128,9 @@ def blocks(html: str) -> tuple[list[Block], list[Mark], set[int]]:
                 parts.append(" ")
             continue
         end()
+        if not closing:
+            while open_tags and open_tags[-1][0] in ENDS.get(tag, ()):
+                close()
         if tag in VOID:
             continue
         if not closing:
@@ -121,6 +140,7 @@ def blocks(html: str) -> tuple[list[Block], list[Mark], set[int]]:
                 named = HEADER.sub("", named)
             off = tag in ASIDE and not (tag == "header" and main)
             open_tags.append((tag, off, mark))
+            n_open[tag] += 1
             aside += off
             if tag == "form" or (tag not in ("html", "body") and MARKS.search(named)):
                 marks.append(Mark(mark, marks[mark].comments or bool(COMMENTS.search(named))))
@@ -128,14 +148,10 @@ def blocks(html: str) -> tuple[list[Block], list[Mark], set[int]]:
             if tag in MAIN or tag == "h1":
                 leading.add(mark)
             main += tag in MAIN
-        elif any(tag == name for name, *_ in open_tags):
+        elif n_open[tag]:
             # Tags that were left open end with the one around them.
-            while True:
-                name, off, mark = open_tags.pop()
-                aside -= off
-                main -= name in MAIN
-                if name == tag:
-                    break
+            while close() != tag:
+                pass
             links = 0
     add(html[at:])
     end()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -231,6 +232,18 @@ def test_main_text_in_other_languages(sentence, times):
     assert main_text(PAGE.format(f"<div><h1>{sentence[:5]}</h1><p>{text}</p><p>{text}</p></div>")) == "\n".join([sentence[:5].strip(), text, text])
 
 
+def test_tags_that_end_without_saying_so():
+    page = f"<body><p class=ad>Buy one now<p>{PROSE}<p class=ad>Buy two<div><p>{PROSE}</div><ul><li class=share>Share<li>{PROSE}</ul><table><tr><td class=ad>Buy<td>{PROSE}</table>"
+    assert main_text(page).split("\n") == [PROSE.replace("&amp;", "&")] * 4
+
+
+@pytest.mark.parametrize("part", ["<a ", "<div>", "<div></p>", "<p class=ad>", "<script ", "<!", '<a x="', "<a x='\">", "<li><ul>", "</div>", "<b>x", "&amp"])
+def test_long_faulty_pages_take_linear_time(part):
+    started = time.process_time()
+    main_text(part * (1_000_000 // len(part)))
+    assert time.process_time() - started < 20
+
+
 def test_address_rules_and_words(spark):
     rules = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block"}
     urls = {
