@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -19,12 +20,16 @@ def test_stages_drop_what_they_should_and_keep_the_rest(spark, roots):
     # Made up for this test: a clean text, its copy, a toxic one, one with a benchmark item, and odd rows.
     planted = [(-1, base), (-2, base), (-3, "stupid idiot moron, worthless scum " * 3), (-4, f"{base[::-1]} {item}"), (-5, None), (-6, ""), (None, "no id here")]
     docs = docs.unionByName(spark.createDataFrame(planted, "doc_id long, text string"), allowMissingColumns=True)
+    # Names that the operators use themselves, and one with a dot.
+    clashing = ["my.col", "n_words", "row", "text_hash", "others", "score"]
+    docs = docs.select("*", *[F.concat(F.lit(c), F.col("doc_id").cast("string")).alias(c) for c in clashing])
     for name, stage in corpus_pipeline.STAGES:
         out = corpus_pipeline.stored(stage(spark, docs, folder), "test")
         assert out.count() > 0.5 * docs.select("doc_id").distinct().count()
         ids = {r.doc_id for r in out.select("doc_id").collect()}
         if name != "packing":
             assert out.columns == docs.columns
+            assert out.where("doc_id is not null and (n_words <> 'n_words' || doc_id or `my.col` <> 'my.col' || doc_id or others <> 'others' || doc_id or score <> 'score' || doc_id)").count() == 0
         if name == "toxicity":
             assert -3 not in ids and {-1, -2, -4} <= ids
         if name == "near duplicates":
