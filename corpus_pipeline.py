@@ -32,12 +32,15 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages of 20 words that occur earlier in the corpus. Documents
-    of which no word is left go; ``n_chars``, if there is one, follows the text."""
-    cut = drop_repeated_passages(docs, words=20).where("n_removed = 0 or n_removed < n_words")
-    if "n_chars" in docs.columns:
+    of which no word is left go; ``n_chars``, if there is one, follows the text.
+    All other columns stay as they are, whatever their names."""
+    others = [c for c in docs.columns if c != "text"]
+    cut = drop_repeated_passages(docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in others]).alias("others")), words=20)
+    kept = {c: F.col(f"others.`{c}`") for c in others} | {"text": F.col("text")}
+    if "n_chars" in kept:
         kind = docs.schema["n_chars"].dataType
-        cut = cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast(kind)).otherwise(F.col("n_chars")))
-    return cut.select(docs.columns)
+        kept["n_chars"] = F.when(F.col("n_removed") > 0, F.length("text").cast(kind)).otherwise(kept["n_chars"])
+    return cut.where("n_removed = 0 or n_removed < n_words").select(*[kept[c].alias(c) for c in docs.columns])
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
