@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stocklens.operators import (
     catalog,
     demand,
+    drivers,
     feeds,
     forecasting,
     labels,
@@ -385,3 +386,13 @@ def reorder_policy_tuning(spark: SparkSession, root: str) -> DataFrame:
 
 def stockout_rate_revisions(spark: SparkSession, root: str) -> DataFrame:
     return revisions.stockout_rate_revisions(_t(spark, root).sales_orders)
+
+
+def risk_priority_list(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return risk.risk_priority_list(t.products, t.sales_orders, t.purchase_orders)
+
+
+def stockout_drivers(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return drivers.stockout_drivers(t.products, t.sales_orders, t.purchase_orders)
