@@ -15,7 +15,9 @@ from __future__ import annotations
 import json
 import os
 import zlib
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 from unicodedata import normalize
 
 import numpy as np
@@ -33,7 +35,9 @@ MEETING = 16
 #: Sequences that a partition with a gap hands out for each one it has too many.
 HANDED_OUT = 32
 #: Words whose ids a worker process remembers, twice over.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
+#: Words that it keeps from one task to the next.
+KEPT = 50_000
 #: Words that are tokenized at once.
 WORDS = 2_000
 #: What often follows a word, and is never part of it.
@@ -69,6 +73,11 @@ class WordIds:
         self.learn(set().union(*words))
         return [b"".join(map(self.lately.__getitem__, own)) for own in words]
 
+    def rest(self) -> None:
+        """Forget most words at the end of a task: the memory may be needed for
+        other work. Those learnt first are kept, which are frequent ones."""
+        self.lately, self.before = dict(islice(self.lately.items(), KEPT)), {}
+
     def recalled(self, words: set[str]) -> set[str]:
         """Those of ``words`` that are not remembered."""
         new = words.difference(self.lately)
@@ -81,21 +90,21 @@ class WordIds:
     def learn(self, words: set[str]) -> None:
         """Remember the ids of ``words``. Letters and the signs after them are
         tokenized apart, so a word need not be learnt with each sign."""
-        letters, whole, parts = set(), set(), []
+        letters, whole, parts = set(), set(), {}
         for word in self.recalled(words):
             core = word.rstrip(SIGNS)
             if core.isascii() and core.isalpha() or normalize("NFC", core.lower()).isalpha():
                 plain = core.lower() if core.isascii() else core
                 letters.add(plain)
                 if plain != word:
-                    parts.append((word, plain, word[len(core) :]))
+                    parts[word] = plain
                     whole.add(word[len(core) :])
             else:
                 whole.add(word)
         self.tokenize_letters(list(self.recalled(letters)))
         self.tokenize(list(self.recalled(whole)))
-        for word, core, signs in parts:
-            self.lately[word] = self.lately[core] + self.lately[signs]
+        for word, core in parts.items():
+            self.lately[word] = self.lately[core] + self.lately[word[len(core) :]]
 
     def tokenize(self, words: list[str]) -> None:
         for i in range(0, len(words), WORDS):
@@ -144,7 +153,11 @@ def pieces(documents: DataFrame, tokenizer: str, size: int, end: int) -> DataFra
                 out.append((doc_id, row, i // (4 * size), i // 4, len(cut) // 4, zlib.crc32(cut)))
         return dict(zip(PIECES.names, map(list, zip(*out, strict=True)), strict=True))
 
-    return text_rows(documents).mapInArrow(per_batch(work, PIECES), ddl(PIECES))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from per_batch(work, PIECES)(batches)
+        word_ids(tokenizer).rest()
+
+    return text_rows(documents).mapInArrow(run, ddl(PIECES))
 
 
 def fewest(lengths: np.ndarray, size: int) -> int:
