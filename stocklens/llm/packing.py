@@ -35,9 +35,9 @@ MEETING = 16
 #: Sequences that a partition with a gap hands out for each one it has too many.
 HANDED_OUT = 32
 #: Words whose ids a worker process remembers, twice over.
-REMEMBERED = 150_000
+REMEMBERED = 300_000
 #: Words that it keeps from one task to the next.
-KEPT = 50_000
+KEPT = 100_000
 #: Words that are tokenized at once.
 WORDS = 2_000
 #: What often follows a word, and is never part of it.
