@@ -29,6 +29,19 @@ def sku_lead_time_summary(purchase_orders: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def demand_and_lead_times(sales: DataFrame, purchase_orders: DataFrame) -> DataFrame:
+    """Counts and sums of demand and lead times of each SKU that has both
+    sales and orders, with the unrounded ``mean_demand`` a week, its sample
+    deviation ``demand_sd`` (0 when undefined) and the mean ``lead_weeks``."""
+    d = sku_sales_summary(sales).select("sku", "demand_n", "demand_sum", "demand_sq")
+    lt = sku_lead_time_summary(purchase_orders).select("sku", "lt_n", "lt_sum", "lt_sq")
+    return d.join(lt, "sku").withColumns({
+        "mean_demand": F.col("demand_sum").cast("double") / F.col("demand_n").cast("double"),
+        "demand_sd": F.coalesce(sample_stddev(F.col("demand_n"), F.col("demand_sum"), F.col("demand_sq")), F.lit(0.0)),
+        "lead_weeks": F.col("lt_sum").cast("double") / (F.col("lt_n") * 7).cast("double"),
+    })
+
+
 def reorder_points(sales: DataFrame, purchase_orders: DataFrame, z: float = 1.65) -> DataFrame:
     """Safety stock and reorder point per SKU.
 
@@ -38,12 +51,8 @@ def reorder_points(sales: DataFrame, purchase_orders: DataFrame, z: float = 1.65
     rounded from unrounded inputs. The one-week floor applies only under the
     root. There is deliberately no lead-time variance term.
     """
-    d = sku_sales_summary(sales).select("sku", "demand_n", "demand_sum", "demand_sq")
-    lt = sku_lead_time_summary(purchase_orders).select("sku", "lt_n", "lt_sum")
-    j = d.join(lt, "sku")
-    s = F.coalesce(sample_stddev(F.col("demand_n"), F.col("demand_sum"), F.col("demand_sq")), F.lit(0.0))
-    mean_d = F.col("demand_sum").cast("double") / F.col("demand_n").cast("double")
-    weeks = F.col("lt_sum").cast("double") / (F.col("lt_n") * 7).cast("double")
+    j = demand_and_lead_times(sales, purchase_orders)
+    mean_d, s, weeks = F.col("mean_demand"), F.col("demand_sd"), F.col("lead_weeks")
     ss = F.lit(z) * s * F.sqrt(F.greatest(weeks, F.lit(1.0)))
     # With no spread the reorder point is a ratio of integers: round it
     # exactly. Otherwise it is irrational and a double is as exact as needed.
@@ -257,7 +266,7 @@ WHERE p.starting_stock > 0 AND coalesce(d.dem, 0) = 0"""
 
 # The ledger by its recurrence, one week at a time: stock = max(0, previous
 # stock + receipts - demand), starting from the product's starting stock.
-_LEDGER_BY_RECURRENCE = """cal AS (SELECT sku, starting_stock, k FROM p, range(52) r(k) WHERE starting_stock IS NOT NULL),
+LEDGER_BY_RECURRENCE = """cal AS (SELECT sku, starting_stock, k FROM p, range(52) r(k) WHERE starting_stock IS NOT NULL),
 d AS (SELECT sku, week_start_date AS wk, sum(qty_demanded) AS dem FROM so
       WHERE week_start_date BETWEEN DATE '2024-01-01' AND DATE '2024-12-23' GROUP BY 1, 2),
 r AS (SELECT sku, date_trunc('week', received_date)::DATE AS wk, sum(qty_ordered) AS rec FROM po
@@ -273,14 +282,14 @@ led AS (SELECT sku, k, greatest(0, starting_stock::BIGINT + rec - dem) AS stock,
         FROM led JOIN f ON f.sku = led.sku AND f.k = led.k + 1)"""
 
 INVENTORY_LEDGER_SQL = f"""{_cte("products", "sales_orders", "purchase_orders").replace("WITH ", "WITH RECURSIVE ", 1)},
-{_LEDGER_BY_RECURRENCE}
+{LEDGER_BY_RECURRENCE}
 SELECT sku, DATE '2024-01-01' + (7 * k)::INTEGER AS week_start_date, dem::BIGINT AS qty_demanded,
   (dem - lost)::BIGINT AS qty_fulfilled, CAST(CASE WHEN lost > 0 THEN 1 ELSE 0 END AS INTEGER) AS stockout_flag,
   stock::BIGINT AS ending_stock
 FROM led"""
 
 WAREHOUSE_WEEKLY_STOCK_COVER_SQL = f"""{_cte("products", "sales_orders", "purchase_orders").replace("WITH ", "WITH RECURSIVE ", 1)},
-{_LEDGER_BY_RECURRENCE},
+{LEDGER_BY_RECURRENCE},
 g AS (SELECT p.warehouse_id, DATE '2024-01-01' + (7 * led.k)::INTEGER AS week_start_date, sum(led.stock) AS stock, sum(led.dem) AS demand
       FROM led JOIN p ON led.sku = p.sku WHERE p.warehouse_id IS NOT NULL GROUP BY 1, 2),
 t AS (SELECT *, sum(demand) OVER w AS dsum, count(*) OVER w AS n FROM g

@@ -1,10 +1,10 @@
-"""Jobs on deliveries, invoices and orders that write what they decide."""
+"""Jobs on deliveries, invoices, orders and stock planning."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocklens.operators import deliveries, invoices, replenishment
+from stocklens.operators import deliveries, invoices, planning, replenishment, spending
 from stocklens.plans.storage import run_dir, write_table
 from stocklens.sources.tables import Tables
 
@@ -48,3 +48,32 @@ def draft_purchase_orders(spark: SparkSession, root: str) -> DataFrame:
     lines.join(known, "supplier_id", "left_semi").write.partitionBy("supplier_id").parquet(f"{out}/orders")
     write_table(lines.join(known, "supplier_id", "left_anti"), f"{out}/set_aside")
     return lines
+
+
+def supplier_spend(spark: SparkSession, root: str) -> DataFrame:
+    return spending.supplier_spend(Tables(spark, root).supplier_invoices)
+
+
+def received_not_invoiced(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return spending.received_not_invoiced(t.purchase_orders, t.supplier_invoices)
+
+
+def product_profit(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return spending.product_profit(t.products, t.sales_orders, t.purchase_orders, t.supplier_invoices)
+
+
+def excess_stock(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return planning.excess_stock(t.products, t.sales_orders, t.purchase_orders)
+
+
+def supplier_buffer_stock(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return planning.supplier_buffer_stock(t.products, t.sales_orders, t.purchase_orders)
+
+
+def stockout_outlook(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return planning.stockout_outlook(t.products, t.sales_orders, t.purchase_orders)
