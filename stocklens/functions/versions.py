@@ -27,10 +27,9 @@ def current_versions(df: DataFrame, key: str, loaded_at: str = "loaded_at") -> D
 
 
 
-# Batches with at most this many distinct keys are matched against the
-# snapshot through a broadcast of their keys (measured, not estimated), so
-# the snapshot is filtered and rewritten without being shuffled. Larger
-# batches use a shuffled join.
+# Batches with at most this many distinct keys are matched against the stored
+# versions through a broadcast of their keys (measured, not estimated), so
+# those are filtered without being shuffled. Larger batches use a shuffled join.
 BROADCAST_KEYS = 1_000_000
 
 
@@ -38,29 +37,40 @@ def _same_key(left: DataFrame, right: DataFrame, key: str) -> Column:
     return left[key].eqNullSafe(right[key])
 
 
-def merge_batch(snapshot: DataFrame | None, batch: DataFrame, key: str,
-                loaded_at: str = "loaded_at", broadcast_keys: int = BROADCAST_KEYS
-                ) -> tuple[DataFrame, DataFrame | None, DataFrame]:
-    """Merge the rows of ``batch`` into ``snapshot`` (one row per ``key``).
+def changed_versions(stored: DataFrame | None, batch: DataFrame, key: str,
+                     loaded_at: str = "loaded_at", broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
+    """The rows of ``batch`` that become current versions, one per ``key``,
+    each with the version it takes over from as the struct ``replaced`` (null
+    for a new record).
 
-    Returns ``(merged, before, after)``: the new snapshot, the snapshot rows
-    of the keys the batch carries (None without a snapshot), and those keys'
-    rows in the new snapshot. An older or equal incoming version changes
-    nothing, so merging a batch twice gives the same snapshot. Only the
-    batch's keys are regrouped; the other snapshot rows pass through a
-    filter, and figures kept per group can be updated from ``before`` and
-    ``after`` alone.
+    ``stored`` holds any versions kept so far. An older or equal incoming
+    version isn't returned, so a batch that comes twice changes nothing the
+    second time. Only the batch's keys are regrouped; of ``stored``, the other
+    rows just pass a filter. Figures kept per group can be updated from the
+    result alone, and appending it to ``stored`` keeps that current.
     """
+    others = [c for c in batch.columns if c not in (key, loaded_at)]
+    version = [loaded_at, *others]
     newest = current_versions(batch, key, loaded_at)
-    if snapshot is None:
-        return newest, None, newest
+    nothing = F.lit(None).cast(newest.select(F.struct(*version)).schema[0].dataType)
+    if stored is None:
+        return newest.withColumn("replaced", nothing)
     keys = newest.select(key)
     if keys.count() <= broadcast_keys:
         keys = F.broadcast(keys)
-    before = snapshot.join(keys, _same_key(snapshot, keys, key), "left_semi")
-    after = current_versions(before.unionByName(newest), key, loaded_at)
-    kept = snapshot.join(keys, _same_key(snapshot, keys, key), "left_anti")
-    return kept.unionByName(after), before, after
+    known = stored.select(*batch.columns).join(keys, _same_key(stored, keys, key), "left_semi")
+    both = known.withColumn("_known", F.lit(True)).unionByName(newest.withColumn("_known", F.lit(False)))
+    # Of two equal versions, the known one is the greater.
+    latest = both.groupBy(key).agg(
+        F.max(F.struct(*version, "_known")).alias("_v"), F.max(F.when(F.col("_known"), F.struct(*version))).alias("replaced")
+    )
+    own = {c: F.col(f"_v.{c}") for c in version} | {key: F.col(key)}
+    return latest.where("not _v._known").select(*[own[c].alias(c) for c in batch.columns], "replaced")
+
+
+def replaced_versions(changed: DataFrame, key: str) -> DataFrame:
+    """The versions that ``changed_versions`` replaced, as rows of their own."""
+    return changed.where("replaced is not null").select(key, "replaced.*")
 
 
 # DuckDB statements over the raw tables stating the current versions.

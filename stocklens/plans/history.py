@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stocklens.functions.versions import merge_batch
+from stocklens.functions.versions import changed_versions, current_versions
 from stocklens.operators import replenishment
 from stocklens.plans.storage import run_dir, write_table
 from stocklens.sources.tables import Tables
@@ -14,20 +15,22 @@ def merge_newest(spark: SparkSession, store: str, version: int, batch: DataFrame
     """Merge ``batch`` into the table kept under ``store`` at ``version``
     (0: empty) and return the new version number.
 
-    Each version is a complete snapshot: per ``key`` the row with the
-    greatest ``loaded_at``. An older or equal incoming version changes
-    nothing, so applying a batch twice gives the same snapshot. Only the
-    batch's keys are regrouped; the rest of the snapshot is filtered
-    through.
+    A version adds only the rows that changed, so what is written follows the
+    batch and not the table. An older or equal incoming row changes nothing.
     """
-    snapshot = None if version == 0 else read_version(spark, store, version)
-    merged, _, _ = merge_batch(snapshot, batch, key)
-    write_table(merged, f"{store}/version={version + 1}")
+    stored = None if version == 0 else _rows_until(spark, store, version)
+    write_table(changed_versions(stored, batch, key).drop("replaced"), f"{store}/version={version + 1}")
     return version + 1
 
 
-def read_version(spark: SparkSession, store: str, version: int) -> DataFrame:
-    return spark.read.parquet(f"{store}/version={version}")
+def _rows_until(spark: SparkSession, store: str, version: int) -> DataFrame:
+    return spark.read.parquet(store).where(F.col("version") <= version).drop("version")
+
+
+def read_version(spark: SparkSession, store: str, version: int, key: str) -> DataFrame:
+    """The table as of ``version``: per ``key`` the row with the greatest
+    ``loaded_at``."""
+    return current_versions(_rows_until(spark, store, version), key)
 
 
 def inventory_ledger(spark: SparkSession, root: str) -> DataFrame:

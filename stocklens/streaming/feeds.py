@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklens.functions.numeric import lost_units, round_ratio
-from stocklens.functions.versions import merge_batch
+from stocklens.functions.versions import changed_versions, current_versions, replaced_versions
+from stocklens.plans.storage import write_table
 from stocklens.sources.tables import apply_declared_types, ddl
 
 
@@ -98,33 +99,39 @@ def _run(stream: DataFrame, checkpoint: str, handler, mode: str = "update") -> N
 
 def merge_current(stream: DataFrame, key: str, target: str, checkpoint: str,
                   figures: "Figures | None" = None) -> None:
-    """Keep the newest version per ``key`` from ``stream`` in a snapshot
-    table; an older or repeated version changes nothing. With ``figures``,
-    also keep those figures per batch under ``<target>_figures``.
-
-    A batch regroups only the keys it carries. The figures are kept as
-    additive parts per group (under ``<target>_parts``): a batch adds the
-    parts of its records' new versions and subtracts those of the versions
-    they replace, so the snapshot is never aggregated as a whole.
+    """Keep the newest version per ``key`` from ``stream``, to be read with
+    ``current_rows``; an older or repeated version changes nothing. With
+    ``figures``, also keep those figures per batch under ``<target>_figures``.
+
+    A batch regroups only the keys it carries and adds only the rows that it
+    changes, so what it writes doesn't grow with the table. The figures are
+    kept as additive parts per group (under ``<target>_parts``): a batch adds
+    the parts of its records' new versions and subtracts those of the versions
+    they replace, so the table is never aggregated as a whole.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         prev = _finished_before(spark, target, batch_id)
-        snapshot = None if prev is None else spark.read.parquet(f"{target}/batch={prev}")
-        merged, before, after = merge_batch(snapshot, batch, key)
-        merged.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+        changed = changed_versions(all_outputs(spark, target, before=batch_id), batch, key)
+        changed = write_table(changed, f"{target}/batch={batch_id}")
         if figures is not None:
             parts_before = None if prev is None else spark.read.parquet(f"{target}_parts/batch={prev}")
-            parts = figures.update(parts_before, before, after)
-            parts.write.mode("overwrite").parquet(f"{target}_parts/batch={batch_id}")
-            written = spark.read.parquet(f"{target}_parts/batch={batch_id}")
-            figures.finish(written).write.mode("overwrite").parquet(f"{target}_figures/batch={batch_id}")
+            parts = figures.update(parts_before, replaced_versions(changed, key), changed)
+            written = write_table(parts, f"{target}_parts/batch={batch_id}")
+            write_table(figures.finish(written), f"{target}_figures/batch={batch_id}")
         _finish(spark, target, batch_id)
 
     _run(stream, checkpoint, handle)
 
 
+def current_rows(spark: SparkSession, target: str, key: str) -> DataFrame | None:
+    """The newest version per ``key`` that ``merge_current`` keeps under
+    ``target``; None before its first batch."""
+    rows = all_outputs(spark, target)
+    return None if rows is None else current_versions(rows.drop("replaced"), key)
+
+
 def append_distinct(stream: DataFrame, identity: list[str], target: str, checkpoint: str,
                     time_col: str = "loaded_at") -> None:
     """Append each distinct row of ``stream`` to ``target`` once; a row equal
@@ -279,3 +286,29 @@ sku_lost_figures = Figures(
         F.when(F.col("_lost_n") > 0, F.col("units_lost")).alias("units_lost"),
         "stockout_records"),
 )
+
+
+def stock_changes(orders: DataFrame, sales: DataFrame) -> DataFrame:
+    """Both fact feeds as one stream of ``record`` (feed and number), its SKU
+    and the units it brings in or takes out of stock."""
+    none = F.lit(None).cast("bigint")
+    received = F.when(F.col("received_date").isNotNull(), F.col("qty_ordered").cast("bigint"))
+    record = lambda feed, number: F.struct(F.lit(feed).alias("feed"), F.col(number).alias("number")).alias("record")
+    return orders.select(record("orders", "po_id"), "sku", "loaded_at", received.alias("units_in"), none.alias("units_out")).unionByName(
+        sales.select(record("sales", "so_id"), "sku", "loaded_at", none.alias("units_in"), F.col("qty_fulfilled").cast("bigint").alias("units_out"))
+    )
+
+
+def stock_figures(products: DataFrame) -> Figures:
+    """Units received, units sold and stock on hand of every product, from the
+    records of ``stock_changes``. Stock can fall below zero, and is unknown
+    for a product without a starting stock."""
+    total = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
+    on_hand = F.col("starting_stock") + total("units_in") - total("units_out")
+    return Figures(
+        group=("sku",),
+        parts=(("records", _ones), ("units_in", lambda: total("units_in")), ("units_out", lambda: total("units_out"))),
+        records="records",
+        finish_parts=lambda g: products.select("sku", "starting_stock").join(g, "sku", "left").select(
+            "sku", total("units_in").alias("units_received"), total("units_out").alias("units_sold"), on_hand.cast("bigint").alias("stock_on_hand")),
+    )

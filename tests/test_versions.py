@@ -9,7 +9,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from stocklens.functions.versions import BROADCAST_KEYS, current_versions, merge_batch
+from stocklens.functions.versions import BROADCAST_KEYS, changed_versions, current_versions, replaced_versions
 from stocklens.streaming.feeds import sku_lost_figures, supplier_figures
 
 PO = ("po_id string, supplier_id string, actual_lead_time_days int, "
@@ -25,6 +25,14 @@ def _same(a, b) -> bool:
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def merge_batch(stored, batch, key, **options):
+    """The current rows after a batch, the versions it replaced and the rows
+    it changed."""
+    changed = changed_versions(stored, batch, key, **options)
+    new = changed.drop("replaced")
+    return current_versions(new if stored is None else stored.unionByName(new), key), replaced_versions(changed, key), new
+
+
 @pytest.mark.parametrize("broadcast_keys", [BROADCAST_KEYS, 0])
 def test_merge_batch_equals_newest_of_all(spark, broadcast_keys):
     first = spark.createDataFrame([
@@ -46,8 +54,10 @@ def test_merge_batch_equals_newest_of_all(spark, broadcast_keys):
     assert _same(merged, current_versions(first.unionByName(second), "po_id"))
     assert merged.count() == 5
     # Merging the same batch again changes nothing.
-    again, _, _ = merge_batch(merged, second, "po_id")
-    assert _same(again, merged)
+    again, replaced, changed = merge_batch(merged, second, "po_id")
+    assert _same(again, merged) and replaced.isEmpty() and changed.isEmpty()
+    # The one older row is not among the changes.
+    assert after.count() == 4 and before.count() == 3
     # Figures updated from the change equal figures of the whole snapshot.
     parts = supplier_figures.update(None, None, snapshot)
     kept = supplier_figures.finish(supplier_figures.update(parts, before, after))
