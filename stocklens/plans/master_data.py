@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +30,8 @@ def merge_duplicate_master_data(spark: SparkSession, root: str, out: str | None
         "purchase_orders": with_kept_ids(t.purchase_orders, "supplier_id", suppliers),
         "supplier_invoices": with_kept_ids(t.supplier_invoices, "supplier_id", suppliers),
     }
-    for name, table in tables.items():
-        write_table(table, f"{out}/{name}.parquet")
+    with ThreadPoolExecutor() as pool:  # the tables don't depend on each other
+        list(pool.map(lambda name: write_table(tables[name], f"{out}/{name}.parquet"), tables))
     changed = references_changed(categories, "category_id", [t.products]).select(F.lit("categories").alias("table_name"), "*")
     return changed.unionByName(
         references_changed(suppliers, "supplier_id", [t.products, t.purchase_orders, t.supplier_invoices]).select(F.lit("suppliers").alias("table_name"), "*")
