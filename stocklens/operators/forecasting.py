@@ -10,7 +10,10 @@ regression (``pyspark.ml``) or k-means centres (a bounded 6 x 52 array).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -207,28 +210,93 @@ def demand_profiles(sales: DataFrame, start: dt.date = YEAR_START, weeks: int =
     return g.select("sku", profile.alias("profile"))
 
 
-def _assign(profiles: DataFrame, centres: list[list[float]]) -> DataFrame:
-    """Nearest centre (ties to the lower id) and the distance to it."""
-    dists = []
-    for j, c in enumerate(centres):
-        lit = F.array(*[F.lit(float(v)) for v in c])
-        sq = F.aggregate(F.zip_with("profile", lit, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda a, b: a + b)
-        dists.append(F.struct(sq.alias("d"), F.lit(j).alias("segment")))
-    best = F.least(*dists) if len(dists) > 1 else dists[0]
-    return profiles.withColumn("_best", best).select(
-        "sku", "profile", F.col("_best.segment").alias("segment"), F.sqrt(F.col("_best.d")).alias("distance")
-    )
-
-
-def _centres(assigned: DataFrame, previous: list[list[float]]) -> list[list[float]]:
-    """Member means per segment: a k x weeks table collected to the driver."""
-    rows = assigned.select("segment", F.posexplode("profile").alias("_i", "_v")).groupBy("segment", "_i").agg(
-        F.avg("_v").alias("_m")
-    ).collect()
-    out = [list(c) for c in previous]
-    for r in rows:
-        out[r.segment][r._i] = r._m
-    return out
+#: Most profiles that are looked at apart from the others at once, for the SKUs
+#: near the border of two segments and for the first rounds (40 MB).
+APART = 100_000
+#: Centres that move by less have settled; the mean of a segment is no more exact.
+SETTLED = 1e-12
+
+
+def _to_centres(profiles: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per profile the nearest centre (ties to the lower id), the distance to
+    it, and how much farther the next one is."""
+    d = np.sqrt(np.stack([((profiles - c) ** 2).sum(axis=1) for c in centres], axis=1))
+    nearest = d.argmin(axis=1)
+    two = np.partition(d, 1, axis=1) if len(centres) > 1 else np.column_stack([d, np.full(len(d), np.inf)])
+    return nearest, two[:, 0], two[:, 1] - two[:, 0]
+
+
+def _assign(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
+    """``profiles`` with ``segment``, ``distance`` and ``margin`` by the centres."""
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = _to_centres(batch["profile"].flatten().to_numpy().reshape(-1, centres.shape[1]), centres)
+            yield pa.RecordBatch.from_arrays(
+                [batch["sku"], batch["profile"], pa.array(found[0], pa.int32()), *map(pa.array, found[1:])],
+                names=["sku", "profile", "segment", "distance", "margin"])
+
+    return profiles.select("sku", "profile").mapInArrow(assign, "sku string, profile array<double>, segment int, distance double, margin double")
+
+
+def _totals(profiles: np.ndarray, segments: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    return np.stack([profiles[segments == j].sum(axis=0) for j in range(k)]), np.bincount(segments, minlength=k)
+
+
+def _means(sums: np.ndarray, counts: np.ndarray, previous: np.ndarray) -> np.ndarray:
+    """The mean of each segment; one without members keeps its centre."""
+    return np.where(counts[:, None] > 0, sums / np.maximum(counts, 1)[:, None], previous)
+
+
+def _array(rows: DataFrame) -> np.ndarray:
+    return np.array([r.profile for r in rows.select("profile").collect()])
+
+
+def settled_centres(profiles: DataFrame, centres: np.ndarray, apart: int = APART) -> np.ndarray:
+    """``centres`` after as many Lloyd rounds as it takes until each is the mean
+    of the profiles nearest to it.
+
+    Late rounds move only a few SKUs, but there can be hundreds. A SKU stays in
+    its segment as long as no centre has moved by half its margin, so after a
+    pass over all profiles only those with the least margins are assigned anew,
+    until the centres have moved too far for that or have settled. If they are
+    still far off after the first pass, some of the profiles first show where
+    they are heading. All profiles decide in the end: the last pass finds every
+    centre in its place.
+    """
+    k, weeks = centres.shape
+    n = profiles.count()
+    share = min(apart / max(n, 1), 0.05)
+    first = True
+    while True:
+        assigned = _assign(profiles, centres)
+        rows = assigned.groupBy("segment").agg(
+            F.count("*").alias("n"), F.percentile_approx("margin", share, 10000).alias("margin"), F.array(*[F.sum(F.col("profile")[i]) for i in range(weeks)]).alias("sums")
+        ).collect()
+        sums, counts = np.zeros((k, weeks)), np.zeros(k, dtype=np.int64)
+        for r in rows:
+            sums[r.segment], counts[r.segment] = r.sums, r.n
+        start, centres = centres, _means(sums, counts, centres)
+        if np.abs(centres - start).max() <= SETTLED:
+            return start
+        margin = min(r.margin for r in rows)
+        within = lambda now: 2 * np.sqrt(((now - start) ** 2).sum(axis=1)).max() < margin
+        if within(centres):
+            border = assigned.where(F.col("margin") <= margin).select("profile", "segment").collect()
+            near = np.array([r.profile for r in border])
+            own, members = _totals(near, np.array([r.segment for r in border]), k)
+            sums, counts = sums - own, counts - members
+            moved = np.inf
+            while moved > SETTLED and within(centres):
+                own, members = _totals(near, _to_centres(near, centres)[0], k)
+                before, centres = centres, _means(sums + own, counts + members, centres)
+                moved = np.abs(centres - before).max()
+        if first and not within(centres):
+            some = _array(profiles.orderBy(F.xxhash64("sku")).limit(min(apart, n // 2)))
+            moved = np.inf if len(some) else 0
+            while moved > SETTLED:
+                before, centres = centres, _means(*_totals(some, _to_centres(some, centres)[0], k), centres)
+                moved = np.abs(centres - before).max()
+        first = False
 
 
 def sku_demand_segments(sales: DataFrame, k: int = 6, seed: int = 5) -> DataFrame:
@@ -239,16 +307,8 @@ def sku_demand_segments(sales: DataFrame, k: int = 6, seed: int = 5) -> DataFram
     profiles = checkpointed(demand_profiles(sales))
     vec = profiles.withColumn("features", array_to_vector("profile"))
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features").fit(vec)
-    centres = [list(map(float, c)) for c in model.clusterCenters()]
-    assigned = _assign(profiles, centres)
-    moved = 1
-    while moved:
-        centres = _centres(assigned, centres)
-        nxt = _assign(profiles, centres)
-        same = F.col("n.sku").eqNullSafe(F.col("o.sku"))
-        moved = nxt.alias("n").join(assigned.alias("o"), same).where(F.col("n.segment") != F.col("o.segment")).count()
-        assigned = nxt
-    return assigned.select("sku", F.col("segment").cast("int"), "distance")
+    centres = settled_centres(profiles, np.array(model.clusterCenters()))
+    return _assign(profiles, centres).select("sku", "segment", "distance")
 
 
 # Safety-factor tuning ------------------------------------------------------

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
@@ -90,6 +91,27 @@ def test_segments_are_a_fixed_point(tables):
         assert dist == pytest.approx(d[g], abs=1e-9)
 
 
+def test_centres_settle_in_few_passes(spark):
+    rng = np.random.default_rng(4)
+    x = rng.random((3000, 8))
+    start = x[:6] / 10 + 0.4
+
+    def nearest(c):
+        return ((x[:, None] - c) ** 2).sum(axis=2).argmin(axis=1)
+
+    means, rounds = start, 0
+    while rounds == 0 or (nearest(means) != nearest(before)).any():
+        before, rounds = means, rounds + 1
+        means = np.stack([x[nearest(before) == j].mean(axis=0) for j in range(6)])
+    profiles = spark.createDataFrame([(f"S{i}", row.tolist()) for i, row in enumerate(x)], "sku string, profile array<double>").persist()
+    spark.sparkContext.setJobGroup("settle", "settle")
+    found = fc.settled_centres(profiles, start)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("settle"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert np.allclose(found, np.stack([x[nearest(found) == j].mean(axis=0) for j in range(6)]), atol=1e-11)
+    assert rounds > 40 and jobs < rounds
+
+
 def test_policy_tuning_meets_target_when_it_says_so(tables):
     t = fc.reorder_policy_tuning(tables.sales_orders, tables.purchase_orders)
     rows = t.collect()
