@@ -12,7 +12,8 @@ like a long field. Spark's own reader then takes all that follows for part of
 it. Here the lines of a file are put together one record at a time: if no
 later line ends the field properly, only the line with the open quote is set
 aside, and reading goes on with the next. That needs the lines of a file in
-order, so a file is read by one task; exports should be split into many files.
+order, so a file is read from start to end by one task, without a shuffle;
+exports should be split into many files.
 """
 
 from __future__ import annotations
@@ -22,8 +23,7 @@ from collections import deque
 from collections.abc import Callable, Iterator
 from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stocklens.sources.tables import DECLARED_TYPES, TABLE_NAMES
@@ -38,13 +38,15 @@ CSV_OPTIONS = {
 }
 #: Most lines that a quoted field may span. A quote that is open for longer is a fault.
 LONGEST_FIELD = 1000
-#: Records handed to Spark at once.
-AT_ONCE = 10_000
+#: Hadoop's settings for lines that end with a line feed only, and for files that aren't split.
+WHOLE_FILES = {"textinputformat.record.delimiter": "\n", "mapreduce.input.fileinputformat.split.minsize": str(2**62)}
 
 
 def fields_of(record: str) -> list[str | None] | None:
     """The fields of one record. An empty field is null, and an empty quoted
     one is an empty text. None if a quote is open or out of place."""
+    if '"' not in record and "\r" not in record:
+        return [field or None for field in record.split(",")]
     try:
         return next(csv.reader([record.removesuffix("\r")], quoting=csv.QUOTE_NOTNULL, strict=True), [])
     except csv.Error:
@@ -75,62 +77,47 @@ def records(lines: Iterator[str], n_fields: int) -> Iterator[tuple[str, list[str
         yield line, found if found is not None and len(found) == n_fields else None
 
 
-def record_reader(names: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """For ``mapInArrow`` over (file, line) in order: a row for each record
-    with its text as ``line`` and its fields, null if it is malformed."""
-    schema = pa.schema([("line", pa.string()), ("well_formed", pa.bool_()), *((n, pa.string()) for n in names)])
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        lines = ((f, v) for batch in batches for f, v in zip(batch["file"].to_pylist(), batch["value"].to_pylist(), strict=True))
-        ahead = next(lines, None)
-        while ahead is not None:
-            file = ahead[0]
-
-            def own(file: str = file) -> Iterator[str]:
-                nonlocal ahead
-                while ahead is not None and ahead[0] == file:
-                    value = ahead[1]
-                    ahead = next(lines, None)
-                    yield value
-
-            of_file = own()
-            next(of_file)  # the header
-            for line, found in records(of_file, len(names)):
-                yield line, found is not None, *(found or [None] * len(names))
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        some = []
-        for row in rows(batches):
-            some.append(row)
-            if len(some) == AT_ONCE:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some, strict=True), schema.types, strict=True)], schema=schema)
-                some = []
-        if some:
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some, strict=True), schema.types, strict=True)], schema=schema)
+def record_reader(n_fields: int) -> Callable[[Iterator[tuple[int, str]]], Iterator[tuple]]:
+    """For ``mapPartitions`` over the (place, line) pairs of one file: a row
+    for each record with its text, whether it is well formed, and its fields,
+    null if it isn't."""
+    def read(lines: Iterator[tuple[int, str]]) -> Iterator[tuple]:
+        texts = (line for _, line in lines)
+        next(texts, None)  # the header
+        for line, found in records(texts, n_fields):
+            yield line, found is not None, *(found or [None] * n_fields)
 
     return read
 
 
-def read_csv_table(spark: SparkSession, path: str, table: str) -> tuple[DataFrame, DataFrame]:
-    """(typed rows, rejected lines) of the CSV files of ``table`` at ``path``.
-    Rejected lines have their text in ``line``, their raw fields if they have
-    the right number, and a ``reason``. Empty lines are left out."""
+def _tagged_records(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The records of the CSV files at ``path`` as text, with the ``reason``
+    why one can't be loaded."""
     cols = DECLARED_TYPES[table]
-    lines = spark.read.option("lineSep", "\n").text(path).select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place"), "value"
+    files = spark.sparkContext.newAPIHadoopFile(
+        path, "org.apache.hadoop.mapreduce.lib.input.TextInputFormat", "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.Text", conf=WHOLE_FILES
     )
-    in_order = lines.repartition("file").sortWithinPartitions("file", "block", "place").select("file", "value")
     fields = ", ".join(f"`{n}` string" for n, _ in cols)
-    raw = in_order.mapInArrow(record_reader([n for n, _ in cols]), f"line string, well_formed boolean, {fields}").where("line not in ('', '\r')")
+    raw = spark.createDataFrame(files.mapPartitions(record_reader(len(cols))), f"line string, well_formed boolean, {fields}", verifySchema=False)
     bad_value = reduce(
         lambda a, b: a | b,
         [F.col(n).isNotNull() & F.col(n).try_cast(t).isNull() for n, t in cols if t != "string"],
         F.lit(False),
     )
     reason = F.when(~F.col("well_formed"), F.lit("malformed line")).when(bad_value, F.lit("value does not parse"))
-    tagged = raw.withColumn("reason", reason).drop("well_formed")
-    good = tagged.where(F.col("reason").isNull()).select(*[(F.col(n) if t == "string" else F.col(n).try_cast(t)).alias(n) for n, t in cols])
-    return good, tagged.where(F.col("reason").isNotNull())
+    return raw.where("line not in ('', '\r')").withColumn("reason", reason).drop("well_formed")
+
+
+def _typed(tagged: DataFrame, table: str) -> DataFrame:
+    return tagged.where(F.col("reason").isNull()).select(*[(F.col(n) if t == "string" else F.col(n).try_cast(t)).alias(n) for n, t in DECLARED_TYPES[table]])
+
+
+def read_csv_table(spark: SparkSession, path: str, table: str) -> tuple[DataFrame, DataFrame]:
+    """(typed rows, rejected lines) of the CSV files of ``table`` at ``path``.
+    Rejected lines have their text in ``line``, their raw fields if they have
+    the right number, and a ``reason``. Empty lines are left out."""
+    tagged = _tagged_records(spark, path, table)
+    return _typed(tagged, table), tagged.where(F.col("reason").isNotNull())
 
 
 def load_csv_tables(spark: SparkSession, paths: dict[str, str], out: str) -> DataFrame:
@@ -139,8 +126,11 @@ def load_csv_tables(spark: SparkSession, paths: dict[str, str], out: str) -> Dat
     ``out/rejected/<table>``. Returns rows loaded and rejected per table."""
     frames = []
     for t in TABLE_NAMES:
-        good, bad = read_csv_table(spark, paths[t], t)
-        good.write.mode("overwrite").parquet(f"{out}/{t}.parquet")
+        tagged, seen = _tagged_records(spark, paths[t], t), Observation()
+        _typed(tagged.observe(seen, F.count("reason").alias("rejected")), t).write.mode("overwrite").parquet(f"{out}/{t}.parquet")
+        bad = tagged.where(F.col("reason").isNotNull())
+        # The files are read again only for lines to set aside.
+        bad = bad if seen.get["rejected"] else spark.createDataFrame([], bad.schema)
         bad.write.mode("overwrite").parquet(f"{out}/rejected/{t}")
         loaded = spark.read.parquet(f"{out}/{t}.parquet").agg(F.count(F.lit(1)).alias("n"))
         rejected = spark.read.parquet(f"{out}/rejected/{t}").agg(F.count(F.lit(1)).alias("n"))

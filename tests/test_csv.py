@@ -7,7 +7,8 @@ import random
 import pytest
 
 from stocklens.plans.storage import run_dir
-from stocklens.sources.csv import read_csv_table, records, write_csv_table
+from stocklens.sources.csv import load_csv_tables, read_csv_table, records, write_csv_table
+from stocklens.sources.tables import TABLE_NAMES, ddl
 
 FAULTY = """category_id,category_name
 1,Skin care
@@ -45,6 +46,20 @@ def test_good_lines_load_and_bad_ones_are_set_aside(spark, tmp_path):
     }
 
 
+def test_load_reports_bad_lines_without_a_shuffle(spark, tmp_path, capsys):
+    paths = {t: str(tmp_path / t) for t in TABLE_NAMES}
+    for t in TABLE_NAMES:
+        write_csv_table(spark.createDataFrame([], ddl(t)), paths[t])
+    (tmp_path / "categories" / "more.csv").write_text(FAULTY, "utf-8", newline="")
+    out = str(tmp_path / "out")
+    report = {r.table_name: (r.rows_loaded, r.rows_rejected) for r in load_csv_tables(spark, paths, out).collect()}
+    assert report == {t: (9, 7) if t == "categories" else (0, 0) for t in TABLE_NAMES}
+    assert spark.read.parquet(f"{out}/rejected/categories").count() == 7
+    capsys.readouterr()
+    read_csv_table(spark, paths["categories"], "categories")[0].explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_round_trip_of_any_text(spark):
     rng = random.Random(2)
     rows = [(i, rng.choice([None, "", *("".join(rng.choices('a ",\n\r\\é', k=rng.randint(1, 12))) for _ in range(9))])) for i in range(800)]
