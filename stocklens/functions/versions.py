@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocklens.functions.lineage import checkpointed
+
 
 def current_versions(df: DataFrame, key: str, loaded_at: str = "loaded_at") -> DataFrame:
     """One row per ``key``: the version with the greatest ``loaded_at``.
@@ -27,9 +29,9 @@ def current_versions(df: DataFrame, key: str, loaded_at: str = "loaded_at") -> D
 
 
 
-# Batches with at most this many distinct keys are matched against the stored
-# versions through a broadcast of their keys (measured, not estimated), so
-# those are filtered without being shuffled. Larger batches use a shuffled join.
+# At most this many distinct keys (measured, not estimated) are matched through
+# a broadcast, so stored versions are filtered without being shuffled. Of a
+# larger batch, only the keys that are stored already are looked for.
 BROADCAST_KEYS = 1_000_000
 
 
@@ -46,7 +48,7 @@ def changed_versions(stored: DataFrame | None, batch: DataFrame, key: str,
     ``stored`` holds any versions kept so far. An older or equal incoming
     version isn't returned, so a batch that comes twice changes nothing the
     second time. Only the batch's keys are regrouped; of ``stored``, the other
-    rows just pass a filter. Figures kept per group can be updated from the
+    rows just pass a filter, and for large batches their keys alone are shuffled. Figures kept per group can be updated from the
     result alone, and appending it to ``stored`` keeps that current.
     """
     others = [c for c in batch.columns if c not in (key, loaded_at)]
@@ -56,16 +58,17 @@ def changed_versions(stored: DataFrame | None, batch: DataFrame, key: str,
     if stored is None:
         return newest.withColumn("replaced", nothing)
     keys = newest.select(key)
-    if keys.count() <= broadcast_keys:
-        keys = F.broadcast(keys)
+    few = keys.count() <= broadcast_keys
+    if not few:
+        own, old = batch.select(key), stored.select(F.col(key).alias("_stored"))
+        keys = checkpointed(own.join(old, own[key].eqNullSafe(old["_stored"]), "left_semi").distinct())
+        few = keys.count() <= broadcast_keys
+    near = F.broadcast if few else lambda df: df
+    keys = near(keys)
     known = stored.select(*batch.columns).join(keys, _same_key(stored, keys, key), "left_semi")
-    both = known.withColumn("_known", F.lit(True)).unionByName(newest.withColumn("_known", F.lit(False)))
-    # Of two equal versions, the known one is the greater.
-    latest = both.groupBy(key).agg(
-        F.max(F.struct(*version, "_known")).alias("_v"), F.max(F.when(F.col("_known"), F.struct(*version))).alias("replaced")
-    )
-    own = {c: F.col(f"_v.{c}") for c in version} | {key: F.col(key)}
-    return latest.where("not _v._known").select(*[own[c].alias(c) for c in batch.columns], "replaced")
+    replaced = known.groupBy(F.col(key).alias("_key")).agg(F.max(F.struct(*version)).alias("replaced"))
+    both = newest.join(near(replaced), newest[key].eqNullSafe(replaced["_key"]), "left")
+    return both.where(F.col("replaced").isNull() | (F.struct(*version) > F.col("replaced"))).select(*batch.columns, "replaced")
 
 
 def replaced_versions(changed: DataFrame, key: str) -> DataFrame:

@@ -67,6 +67,22 @@ def test_merge_batch_equals_newest_of_all(spark, broadcast_keys):
     assert rows["s2"].orders == 3 and rows["s2"].late_orders == 3
 
 
+def test_large_batch_of_new_records_leaves_stored_rows_in_place(spark, capsys):
+    stored = spark.createDataFrame([(f"a{i}", "k", 5, 2, 1, _t(1)) for i in range(50)], SO)
+    batch = spark.createDataFrame([(f"b{i}", "k", 5, 2, 1, _t(2)) for i in range(50)] + [("a7", "k", 4, 2, 1, _t(2))], SO)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        changed = changed_versions(stored, batch, "so_id", broadcast_keys=10)
+        capsys.readouterr()
+        changed.explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out
+        assert changed.count() == 51
+        assert [(r.so_id, r.qty_demanded) for r in replaced_versions(changed, "so_id").collect()] == [("a7", 5)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_group_emptied_by_restatements_is_dropped(spark):
     first = spark.createDataFrame([("a", "k1", 5, 2, 1, _t(1)), ("b", "k2", 3, 3, 0, _t(1))], SO)
     second = spark.createDataFrame([("a", "k2", None, 2, 1, _t(2))], SO)
