@@ -23,7 +23,7 @@ from collections import deque
 from collections.abc import Callable, Iterator
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklens.sources.tables import DECLARED_TYPES, TABLE_NAMES
@@ -90,9 +90,10 @@ def record_reader(n_fields: int) -> Callable[[Iterator[tuple[int, str]]], Iterat
     return read
 
 
-def _tagged_records(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """The records of the CSV files at ``path`` as text, with the ``reason``
-    why one can't be loaded."""
+def read_csv_table(spark: SparkSession, path: str, table: str) -> tuple[DataFrame, DataFrame]:
+    """(typed rows, rejected lines) of the CSV files of ``table`` at ``path``.
+    Rejected lines have their text in ``line``, their raw fields if they have
+    the right number, and a ``reason``. Empty lines are left out."""
     cols = DECLARED_TYPES[table]
     files = spark.sparkContext.newAPIHadoopFile(
         path, "org.apache.hadoop.mapreduce.lib.input.TextInputFormat", "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.Text", conf=WHOLE_FILES
@@ -105,19 +106,9 @@ def _tagged_records(spark: SparkSession, path: str, table: str) -> DataFrame:
         F.lit(False),
     )
     reason = F.when(~F.col("well_formed"), F.lit("malformed line")).when(bad_value, F.lit("value does not parse"))
-    return raw.where("line not in ('', '\r')").withColumn("reason", reason).drop("well_formed")
-
-
-def _typed(tagged: DataFrame, table: str) -> DataFrame:
-    return tagged.where(F.col("reason").isNull()).select(*[(F.col(n) if t == "string" else F.col(n).try_cast(t)).alias(n) for n, t in DECLARED_TYPES[table]])
-
-
-def read_csv_table(spark: SparkSession, path: str, table: str) -> tuple[DataFrame, DataFrame]:
-    """(typed rows, rejected lines) of the CSV files of ``table`` at ``path``.
-    Rejected lines have their text in ``line``, their raw fields if they have
-    the right number, and a ``reason``. Empty lines are left out."""
-    tagged = _tagged_records(spark, path, table)
-    return _typed(tagged, table), tagged.where(F.col("reason").isNotNull())
+    tagged = raw.where("line not in ('', '\r')").withColumn("reason", reason).drop("well_formed")
+    good = tagged.where(F.col("reason").isNull()).select(*[(F.col(n) if t == "string" else F.col(n).try_cast(t)).alias(n) for n, t in cols])
+    return good, tagged.where(F.col("reason").isNotNull())
 
 
 def load_csv_tables(spark: SparkSession, paths: dict[str, str], out: str) -> DataFrame:
@@ -126,11 +117,8 @@ def load_csv_tables(spark: SparkSession, paths: dict[str, str], out: str) -> Dat
     ``out/rejected/<table>``. Returns rows loaded and rejected per table."""
     frames = []
     for t in TABLE_NAMES:
-        tagged, seen = _tagged_records(spark, paths[t], t), Observation()
-        _typed(tagged.observe(seen, F.count("reason").alias("rejected")), t).write.mode("overwrite").parquet(f"{out}/{t}.parquet")
-        bad = tagged.where(F.col("reason").isNotNull())
-        # The files are read again only for lines to set aside.
-        bad = bad if seen.get["rejected"] else spark.createDataFrame([], bad.schema)
+        good, bad = read_csv_table(spark, paths[t], t)
+        good.write.mode("overwrite").parquet(f"{out}/{t}.parquet")
         bad.write.mode("overwrite").parquet(f"{out}/rejected/{t}")
         loaded = spark.read.parquet(f"{out}/{t}.parquet").agg(F.count(F.lit(1)).alias("n"))
         rejected = spark.read.parquet(f"{out}/rejected/{t}").agg(F.count(F.lit(1)).alias("n"))
