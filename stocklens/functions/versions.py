@@ -8,7 +8,7 @@ greatest ``loaded_at``; rows equal in key and ``loaded_at`` are copies.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocklens.functions.lineage import checkpointed
@@ -29,16 +29,12 @@ def current_versions(df: DataFrame, key: str, loaded_at: str = "loaded_at") -> D
 
 
 
-# At most this many distinct keys (measured, not estimated) are matched through
-# a broadcast, so stored versions are filtered without being shuffled. Of a
-# larger batch, only the keys that are stored already are looked for.
+# At most this many keys (measured, not estimated) are matched through a
+# broadcast, so stored versions are filtered without being shuffled. Of a batch
+# with more rows, only the keys that have several rows by now are matched.
 BROADCAST_KEYS = 1_000_000
 
 
-def _same_key(left: DataFrame, right: DataFrame, key: str) -> Column:
-    return left[key].eqNullSafe(right[key])
-
-
 def changed_versions(stored: DataFrame | None, batch: DataFrame, key: str,
                      loaded_at: str = "loaded_at", broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
     """The rows of ``batch`` that become current versions, one per ``key``,
@@ -48,27 +44,42 @@ def changed_versions(stored: DataFrame | None, batch: DataFrame, key: str,
     ``stored`` holds any versions kept so far. An older or equal incoming
     version isn't returned, so a batch that comes twice changes nothing the
     second time. Only the batch's keys are regrouped; of ``stored``, the other
-    rows just pass a filter, and for large batches their keys alone are shuffled. Figures kept per group can be updated from the
-    result alone, and appending it to ``stored`` keeps that current.
+    rows just pass a filter. For large batches the keys alone are shuffled, and
+    then the rows of those with several versions. Figures kept per group can be
+    updated from the result alone, and appending it to ``stored`` keeps that
+    current.
     """
     others = [c for c in batch.columns if c not in (key, loaded_at)]
     version = [loaded_at, *others]
-    newest = current_versions(batch, key, loaded_at)
-    nothing = F.lit(None).cast(newest.select(F.struct(*version)).schema[0].dataType)
+    nothing = F.lit(None).cast(batch.select(F.struct(*version)).schema[0].dataType)
+    own_key = F.col(key).eqNullSafe(F.col("_key"))
+    single, near = None, F.broadcast
+    if batch.count() <= broadcast_keys:
+        keys = batch.select(F.col(key).alias("_key")).distinct()
+    else:
+        keys = checkpointed(_repeated_keys(stored, batch, key))
+        if keys.count() <= broadcast_keys:
+            single = batch.join(near(keys), own_key, "left_anti").withColumn("replaced", nothing)
+            batch = batch.join(near(keys), own_key, "left_semi")
+        else:
+            near = lambda df: df
+    changed = current_versions(batch, key, loaded_at)
     if stored is None:
-        return newest.withColumn("replaced", nothing)
-    keys = newest.select(key)
-    few = keys.count() <= broadcast_keys
-    if not few:
-        own, old = batch.select(key), stored.select(F.col(key).alias("_stored"))
-        keys = checkpointed(own.join(old, own[key].eqNullSafe(old["_stored"]), "left_semi").distinct())
-        few = keys.count() <= broadcast_keys
-    near = F.broadcast if few else lambda df: df
-    keys = near(keys)
-    known = stored.select(*batch.columns).join(keys, _same_key(stored, keys, key), "left_semi")
-    replaced = known.groupBy(F.col(key).alias("_key")).agg(F.max(F.struct(*version)).alias("replaced"))
-    both = newest.join(near(replaced), newest[key].eqNullSafe(replaced["_key"]), "left")
-    return both.where(F.col("replaced").isNull() | (F.struct(*version) > F.col("replaced"))).select(*batch.columns, "replaced")
+        changed = changed.withColumn("replaced", nothing)
+    else:
+        known = stored.select(*batch.columns).join(near(keys), own_key, "left_semi")
+        replaced = known.groupBy(F.col(key).alias("_key")).agg(F.max(F.struct(*version)).alias("replaced"))
+        changed = changed.join(near(replaced), own_key, "left").where(F.col("replaced").isNull() | (F.struct(*version) > F.col("replaced")))
+        changed = changed.select(*batch.columns, "replaced")
+    return changed if single is None else single.unionByName(changed)
+
+
+def _repeated_keys(stored: DataFrame | None, batch: DataFrame, key: str) -> DataFrame:
+    """The keys in ``batch`` of which it and ``stored`` hold several rows."""
+    rows = batch.select(F.col(key).alias("_key"), F.lit(1).alias("new"))
+    if stored is not None:
+        rows = rows.unionByName(stored.select(F.col(key).alias("_key"), F.lit(None).cast("int").alias("new")))
+    return rows.groupBy("_key").agg(F.count("*").alias("rows"), F.count("new").alias("new")).where("rows > 1 and new > 0").select("_key")
 
 
 def replaced_versions(changed: DataFrame, key: str) -> DataFrame:

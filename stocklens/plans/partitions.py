@@ -13,10 +13,16 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def among(column: str, days: list[date | None]) -> Column:
+    """Whether ``column`` holds one of ``days``, null being a day like any other."""
+    listed = F.col(column).isin([day for day in days if day is not None])
+    return listed | F.col(column).isNull() if None in days else listed
+
+
 class PartitionedStore:
     """Tables under ``root``, partitioned by the date column ``by`` (null is a
     partition like any other)."""
@@ -27,11 +33,8 @@ class PartitionedStore:
     def partitions(self) -> dict[date | None, int]:
         """The change that wrote each partition last; 0 stands for an emptied
         one. There is one entry for each date, however many rows there are."""
-        try:
-            log = self.spark.read.parquet(f"{self.root}/log")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
+        log = self._log()
+        if log is None:
             return {}
         last = log.groupBy("part").agg(F.max(F.struct("change", "rows")).alias("last")).select("part", "last.*").collect()
         return {r.part: r.change if r.rows else 0 for r in last}
@@ -44,9 +47,7 @@ class PartitionedStore:
             return None
         current = F.lit(False)
         for change in sorted(set(wanted.values())):
-            days = [part for part, own in wanted.items() if own == change]
-            listed = F.col(self.by).isin([d for d in days if d is not None])
-            current = current | ((F.col("change") == change) & (listed | F.col(self.by).isNull() if None in days else listed))
+            current = current | ((F.col("change") == change) & among(self.by, [part for part, own in wanted.items() if own == change]))
         folders = [f"{self.root}/{table}/change={change}" for change in sorted(set(wanted.values()))]
         found = self.spark.read.option("basePath", f"{self.root}/{table}").parquet(*folders)
         return found.withColumn(self.by, F.col(self.by).cast("date")).where(current).drop("change")
@@ -54,7 +55,7 @@ class PartitionedStore:
     def replace(self, tables: dict[str, DataFrame], parts: list[date | None]) -> None:
         """Make ``tables`` the whole content of ``parts``; a part without rows
         in the first table is emptied. All tables change at once."""
-        change = max([0, *self._changes()]) + 1
+        change = self.last_change() + 1
         for table, rows in tables.items():
             rows.write.mode("overwrite").partitionBy(self.by).parquet(f"{self.root}/{table}/change={change}")
         first = self.spark.read.schema(next(iter(tables.values())).schema).parquet(f"{self.root}/{next(iter(tables))}/change={change}")
@@ -63,7 +64,15 @@ class PartitionedStore:
         log = touched.join(counts, F.col("part").eqNullSafe(F.col("day")), "left").select("part", F.lit(change).alias("change"), F.coalesce("n", F.lit(0)).alias("rows"))
         log.coalesce(1).write.mode("append").parquet(f"{self.root}/log")
 
-    def _changes(self) -> list[int]:
-        if not self.partitions():
-            return []
-        return [self.spark.read.parquet(f"{self.root}/log").agg(F.max("change")).first()[0]]
+    def last_change(self) -> int:
+        """The number of the last complete change; 0 if there is none."""
+        log = self._log()
+        return 0 if log is None else log.agg(F.max("change")).first()[0]
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(f"{self.root}/log")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None

@@ -8,59 +8,76 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklens.functions.numeric import lost_units
-from stocklens.functions.versions import current_versions
-from stocklens.plans.partitions import PartitionedStore
-from stocklens.plans.storage import run_dir, write_table
+from stocklens.functions.versions import BROADCAST_KEYS, changed_versions, replaced_versions
+from stocklens.plans.partitions import PartitionedStore, among
+from stocklens.plans.storage import write_table
 
 WEEK = "week_start_date"
+FIGURES = ["records", "stockout_records", "units_demanded", "units_fulfilled", "units_lost"]
 
 
-def weekly_summary(sales: DataFrame) -> DataFrame:
-    """Records, flagged records and units per SKU and week of ``sales``, which
-    holds each record once."""
-    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
-    return sales.groupBy("sku", WEEK).agg(
-        F.count("*").alias("records"), F.count_if(F.col("stockout_flag") == 1).alias("stockout_records"),
-        total("qty_demanded").alias("units_demanded"), total("qty_fulfilled").alias("units_fulfilled"), total(lost_units()).alias("units_lost"),
-    )
+def _figures(sales: DataFrame, sign: int) -> DataFrame:
+    """What each record adds to the summary, or takes from it (``sign`` -1)."""
+    parts = [F.lit(1), (F.col("stockout_flag") == 1).cast("int"), F.col("qty_demanded"), F.col("qty_fulfilled"), lost_units()]
+    return sales.select("sku", WEEK, *[(F.coalesce(part.cast("bigint"), F.lit(0)) * sign).alias(name) for name, part in zip(FIGURES, parts)])
+
+
+def _totals(figures: DataFrame) -> DataFrame:
+    return figures.groupBy("sku", WEEK).agg(*[F.sum(name).alias(name) for name in FIGURES])
 
 
 def summary_store(spark: SparkSession, root: str) -> PartitionedStore:
-    """Where ``refresh_weekly_summary`` keeps the tables ``records`` and
-    ``summary`` under ``root``."""
+    """Where ``refresh_weekly_summary`` keeps the table ``summary`` and, under
+    ``records``, the record versions that each change brought."""
     return PartitionedStore(spark, root, WEEK)
 
 
-def refresh_weekly_summary(store: PartitionedStore, batch: DataFrame) -> list[date | None]:
+def refresh_weekly_summary(store: PartitionedStore, batch: DataFrame, broadcast_keys: int = BROADCAST_KEYS) -> list[date | None]:
     """Bring the stored summary up to date with the sales rows in ``batch``,
     and return the weeks that were redone.
 
     The newest version of every record counts. A newer one may have moved to
     another SKU or week, so the weeks that a batch touches are those of its new
-    versions and those that these replace. Only they are read in full and
-    rewritten; of the others, no more than record numbers and load times is
-    read. A batch that holds nothing new changes nothing.
+    versions and those that these replace. Only their summary is rewritten: new
+    versions are added to it, those that they replace are taken off. Records are
+    stored once and never rewritten. A batch that holds nothing new changes
+    nothing.
     """
     spark = batch.sparkSession
-    newest = current_versions(batch, "so_id")
-    stored = store.read("records")
-    if stored is None:
-        changed = newest.withColumns({"known": F.lit(False), "old_week": F.lit(None).cast("date")})
-    else:
-        before = stored.select("so_id", F.col("loaded_at").alias("old_loaded_at"), F.col(WEEK).alias("old_week"))
-        changed = newest.join(before, "so_id", "left").where("old_loaded_at is null or loaded_at > old_loaded_at")
-        changed = changed.withColumn("known", F.col("old_loaded_at").isNotNull()).drop("old_loaded_at")
-    changed = write_table(changed, run_dir(spark, "summary-batch"))
-    touched = [r[0] for r in changed.select(WEEK).union(changed.where("known").select("old_week")).distinct().collect()]
-    if not touched:
-        return []
-    rows = changed.select(newest.columns)
-    kept = store.read("records", touched)
-    if kept is not None:
-        rows = rows.unionByName(kept.join(changed.where("known").select("so_id"), "so_id", "left_anti"))
-    rows = write_table(rows, run_dir(spark, "summary-records"))
-    store.replace({"records": rows, "summary": weekly_summary(rows)}, touched)
-    return touched
+    last, folder = store.last_change(), f"{store.root}/records"
+    stored = spark.read.parquet(folder).where(F.col("change") <= last).drop("change") if last else None
+    changed = changed_versions(stored, batch, "so_id", broadcast_keys=broadcast_keys).where("replaced is null or loaded_at > replaced.loaded_at")
+    # Counts as stored once the change is complete.
+    changed = write_table(changed, f"{folder}/change={last + 1}")
+    change = _figures(changed, 1).unionByName(_figures(replaced_versions(changed, "so_id"), -1))
+    touched = {r[WEEK]: r["count"] for r in change.groupBy(WEEK).count().collect()}
+    if touched:
+        store.replace({"summary": _redone(store, change, touched, broadcast_keys)}, list(touched))
+    return list(touched)
+
+
+def _redone(store: PartitionedStore, change: DataFrame, touched: dict[date | None, int], broadcast_keys: int) -> DataFrame:
+    """The summary of the weeks in ``touched``, which holds the number of
+    changes in each, after ``change``.
+
+    Late and restated records change few of the rows of many weeks. There, the
+    rows that stay the same are copied without a shuffle.
+    """
+    calm, changes = [], 0
+    for week in sorted(touched, key=touched.get):
+        changes += touched[week]
+        if changes <= broadcast_keys:
+            calm.append(week)
+    busy = [week for week in touched if week not in calm]
+    before = store.read("summary", list(touched))
+    if before is None:
+        return _totals(change)
+    summary = _totals(change.unionByName(before).where(among(WEEK, busy)))
+    before, late = before.where(among(WEEK, calm)), _totals(change.where(among(WEEK, calm)))
+    groups = F.broadcast(late.select(F.col("sku").alias("_sku"), F.col(WEEK).alias("_week")))
+    same = F.col("sku").eqNullSafe(F.col("_sku")) & F.col(WEEK).eqNullSafe(F.col("_week"))
+    late = _totals(late.unionByName(before.join(groups, same, "left_semi")))
+    return summary.unionByName(before.join(groups, same, "left_anti")).unionByName(late).where("records > 0")
 
 
 WEEKLY_SUMMARY_SQL = """SELECT sku, week_start_date, count(*) AS records, count(*) FILTER (WHERE stockout_flag = 1) AS stockout_records,

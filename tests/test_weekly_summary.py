@@ -6,6 +6,9 @@ import datetime as dt
 import random
 from collections import defaultdict
 
+import pytest
+
+from stocklens.functions.versions import BROADCAST_KEYS
 from stocklens.plans.storage import run_dir
 from stocklens.plans.summaries import refresh_weekly_summary, summary_store
 from stocklens.sources.tables import ddl
@@ -24,7 +27,8 @@ def recount(versions: dict) -> set[tuple]:
     }
 
 
-def test_summary_follows_moving_records(spark):
+@pytest.mark.parametrize("broadcast_keys", [BROADCAST_KEYS, 12])
+def test_summary_follows_moving_records(spark, broadcast_keys):
     rng = random.Random(11)
     store, versions = summary_store(spark, run_dir(spark, "test-summary")), {}
     for number in range(5):
@@ -37,7 +41,7 @@ def test_summary_follows_moving_records(spark):
         batch = list({(r[0], r[7]): r for r in batch}.values())
         batch += batch[:3]
         before = store.partitions()
-        touched = refresh_weekly_summary(store, spark.createDataFrame(batch, ddl("sales_orders")))
+        touched = refresh_weekly_summary(store, spark.createDataFrame(batch, ddl("sales_orders")), broadcast_keys)
         for r in batch:
             if r[0] not in versions or versions[r[0]][7] < r[7]:
                 versions[r[0]] = r
@@ -56,3 +60,14 @@ def test_emptied_week_disappears(spark):
     assert set(refresh_weekly_summary(store, spark.createDataFrame(row(None, 2), ddl("sales_orders")))) == {WEEKS[0], None}
     assert [(r.sku, r.week_start_date, r.units_lost) for r in store.read("summary").collect()] == [("A", None, 2)]
     assert refresh_weekly_summary(store, spark.createDataFrame([], ddl("sales_orders"))) == []
+
+
+def test_late_rows_do_not_rewrite_the_records_of_their_week(spark):
+    store = summary_store(spark, run_dir(spark, "test-summary"))
+    row = lambda so_id, sku, day: (so_id, sku, WEEKS[0], 5, 3, 1, 0, dt.datetime(2024, 2, day, tzinfo=dt.timezone.utc))
+    refresh_weekly_summary(store, spark.createDataFrame([row(i, f"S{i}", 1) for i in range(40)], ddl("sales_orders")))
+    # One restated record and one late one.
+    assert refresh_weekly_summary(store, spark.createDataFrame([row(7, "S8", 2), row(90, "S9", 2)], ddl("sales_orders"))) == [WEEKS[0]]
+    assert sorted(r.so_id for r in spark.read.parquet(f"{store.root}/records").where("change = 2").collect()) == [7, 90]
+    records = {r.sku: r.records for r in store.read("summary").collect()}
+    assert records == {f"S{i}": 2 if i in (8, 9) else 1 for i in range(40) if i != 7}
